@@ -6,7 +6,7 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.config import Policy
@@ -207,3 +207,16 @@ def lag_label(days: Column | str) -> Column:
     """``same day`` for 0, otherwise ``+n days``."""
     d = _col(days)
     return F.when(d == 0, F.lit("same day")).otherwise(F.concat(F.lit("+"), d.cast("string"), F.lit(" days")))
+
+
+def evaluate_once(df: DataFrame, keep: list[str], computed: list[Column]) -> DataFrame:
+    """Select ``keep`` plus the ``computed`` (aliased) columns, evaluating the
+    computed expressions exactly once per row.
+
+    Catalyst pushes filters below projections by substituting each column's
+    defining expression into the filter, so a costly expression (a CSV parse,
+    a regex cleanup) used by several later filters would run once per use.
+    Values produced by a generator (``inline`` of a one-element array) are not
+    substituted, so they are computed once and later filters read them.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*computed))))

@@ -180,6 +180,32 @@ def optout_suppression(candidates: DataFrame, optout_phones: DataFrame) -> DataF
     return candidates.join(optout_phones.select("phone"), "phone", "left_anti")
 
 
+def suppression_reasons(candidates: DataFrame, active_cooldown: DataFrame, optout_phones: DataFrame) -> DataFrame:
+    """Candidates with ``drop_reason``: ``cooldown`` when the phone is in an
+    active cooldown, else ``optout`` when it is on the opt-out list, else
+    null.  A row counts against the first rule that removes it.
+
+    Left joins to the *distinct* blocked and opted-out phones keep every
+    candidate row exactly once, so ``drop_reason IS NULL`` selects the same
+    rows as the two anti joins, and the funnel can count every removal from
+    this one frame.
+    """
+    blocked = (
+        active_cooldown.select(F.col("phone_clean").alias("phone"))
+        .where(F.col("phone").isNotNull())
+        .distinct()
+        .withColumn("_cooldown", F.lit(True))
+    )
+    opted_out = optout_phones.select("phone").distinct().withColumn("_optout", F.lit(True))
+    reason = F.when(F.col("_cooldown"), F.lit("cooldown")).when(F.col("_optout"), F.lit("optout"))
+    return (
+        candidates.join(blocked, "phone", "left")
+        .join(opted_out, "phone", "left")
+        .withColumn("drop_reason", reason)
+        .drop("_cooldown", "_optout")
+    )
+
+
 def _best_first_key() -> Column:
     """Sort key of the best candidate for a phone: tier A, B, C; more events;
     customer id; then name, email and spend text (nulls first); the remaining

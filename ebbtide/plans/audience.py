@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.config import RunConfig
+from ebbtide.functions import columns as C
 from ebbtide.operators import activity as act
 from ebbtide.operators import audience as aud
 from ebbtide.operators import ledger as led
@@ -87,13 +88,19 @@ class AudienceBuild:
     def active_cooldown(self) -> DataFrame:
         return led.active_cooldown(self.inputs.ledger, self.as_of, self.policy)
 
+    @cached_property
+    def flagged(self) -> DataFrame:
+        """Candidates with the first suppression rule that removes them."""
+        return aud.suppression_reasons(self.candidates, self.active_cooldown, self.inputs.optout_phones)
+
     @cached_property
     def after_cooldown(self) -> DataFrame:
-        return aud.cooldown_suppression(self.candidates, self.active_cooldown)
+        reason = F.col("drop_reason")
+        return self.flagged.where(reason.isNull() | (reason != "cooldown")).select(*aud.AUDIENCE_COLUMNS)
 
     @cached_property
     def after_optout(self) -> DataFrame:
-        return aud.optout_suppression(self.after_cooldown, self.inputs.optout_phones)
+        return self.flagged.where(F.col("drop_reason").isNull()).select(*aud.AUDIENCE_COLUMNS)
 
     @cached_property
     def deduped(self) -> DataFrame:
@@ -112,45 +119,56 @@ class AudienceBuild:
         return aud.same_day_removals(self.deduped, self.orders_today)
 
     def funnel(self) -> DataFrame:
-        """Rows surviving or removed at each stage, one row per stage.  Each
-        count is a global aggregate, so an empty stage still reports 0."""
-
-        def count(df: DataFrame, stage: str) -> DataFrame:
-            return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(stage).alias("stage"), "rows")
-
-        def count_tier(tier: str) -> DataFrame:
-            return count(self.tiered_today.where(F.col("tier") == tier), f"tier_{tier.lower()}")
-
-        matched = count(self.matched, "matched")
-        reachable = count(self.reachable, "reachable")
+        """Rows surviving or removed at each stage, one row per stage.
+
+        Five one-row global aggregates (so an empty stage still reports 0):
+        the day's export rows classified in one pass, the matched rows with
+        and without a usable phone, the unmatched ids, the flagged candidates
+        with their drop reasons, and the deduplicated and final audiences.
+        """
+        policy, token = self.policy, self.config.stream_token
+        uid = C.trim_ws("user_id")
+        valid = uid.rlike(policy.id_pattern) & F.coalesce(F.col("stream_name").contains(token), F.lit(False))
+        buys_nothing = (F.col("purchase_revenue") == 0) & (F.col("transactions") == 0)
+        tier = F.when(valid & buys_nothing, C.intent_tier("event_count", "key_events", policy))
+        phone = C.clean_phone(C.best_phone(*aud.PHONE_COLUMNS), policy)
+        reason = F.col("drop_reason")
         parts = [
-            count(self.parsed_today, "raw_rows"),
-            count(self.valid_today, "valid_rows"),
-            count_tier("A"),
-            count_tier("B"),
-            count_tier("C"),
-            count(self.unmatched, "unmatched_ids"),
-            matched,
-            count(self.backfill, "backfilled"),
-            count(self.candidates, "candidates"),
-            count(self.after_cooldown, "after_cooldown"),
-            count(self.after_optout, "after_optout"),
-            count(self.deduped, "after_dedup"),
-            count(self.final, "final"),
-            reachable,
+            self.parsed_today.agg(
+                F.count(F.lit(1)).alias("raw_rows"),
+                F.count_if(valid).alias("valid_rows"),
+                F.count_if(tier == "A").alias("tier_a"),
+                F.count_if(tier == "B").alias("tier_b"),
+                F.count_if(tier == "C").alias("tier_c"),
+            ),
+            self.unmatched.agg(F.count(F.lit(1)).alias("unmatched_ids")),
+            self.matched.agg(F.count(F.lit(1)).alias("matched"), F.count(phone).alias("reachable")),
+            self.flagged.agg(
+                F.count_if(F.col("source") == "backfill").alias("backfilled"),
+                F.count(F.lit(1)).alias("candidates"),
+                F.count_if(reason == "cooldown").alias("removed_cooldown"),
+                F.count_if(reason == "optout").alias("removed_optout"),
+            ),
+            self.deduped.agg(F.count(F.lit(1)).alias("after_dedup")),
+            self.final.agg(F.count(F.lit(1)).alias("final")),
         ]
-        stacked = parts[0]
-        for part in parts[1:]:
-            stacked = stacked.unionByName(part)
-        wide = stacked.agg(*[F.max(F.when(F.col("stage") == s, F.col("rows"))).alias(s) for s in _STAGE_INPUTS])
+        facts = None
+        for part in parts:
+            stacked = part.select(F.explode(F.map_from_arrays(
+                F.array(*[F.lit(c) for c in part.columns]), F.array(*[F.col(c).cast("bigint") for c in part.columns])
+            )).alias("name", "value"))
+            facts = stacked if facts is None else facts.unionByName(stacked)
+        wide = facts.agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in _STAGE_INPUTS])
         derived = {
             "no_phone": F.col("matched") - F.col("reachable"),
-            "removed_cooldown": F.col("candidates") - F.col("after_cooldown"),
-            "removed_optout": F.col("after_cooldown") - F.col("after_optout"),
-            "removed_duplicate_phone": F.col("after_optout") - F.col("after_dedup"),
+            "removed_duplicate_phone": F.col("candidates") - F.col("removed_cooldown") - F.col("removed_optout")
+            - F.col("after_dedup"),
             "removed_same_day": F.col("after_dedup") - F.col("final"),
         }
-        values = [F.struct(F.lit(s).alias("stage"), derived.get(s, F.col(s)).cast("bigint").alias("rows")) for s in FUNNEL_STAGES]
+        values = [
+            F.struct(F.lit(s).alias("stage"), derived.get(s, F.col(s)).cast("bigint").alias("rows"))
+            for s in FUNNEL_STAGES
+        ]
         return wide.select(F.explode(F.array(*values)).alias("s")).select("s.stage", "s.rows")
 
 
@@ -182,8 +200,8 @@ _STAGE_INPUTS = [
     "reachable",
     "backfilled",
     "candidates",
-    "after_cooldown",
-    "after_optout",
+    "removed_cooldown",
+    "removed_optout",
     "after_dedup",
     "final",
 ]
@@ -334,7 +352,7 @@ def run_audience(inputs: RunInputs, folder: str) -> AudienceResult:
     """
     build = AudienceBuild(inputs)
     require_orders_on(build)
-    for frame in (build.tiered_today, build.candidates, build.deduped):
+    for frame in (build.tiered_today, build.flagged, build.deduped):
         frame.persist()
     try:
         audience = sinks.write_table(aud.priority_order(build.final), f"{folder}/audience")
@@ -344,7 +362,7 @@ def run_audience(inputs: RunInputs, folder: str) -> AudienceResult:
         removals = sinks.write_table(build.same_day_removals, f"{folder}/same_day_removals")
         unmatched = sinks.write_table(build.unmatched, f"{folder}/unmatched")
     finally:
-        for frame in (build.tiered_today, build.candidates, build.deduped):
+        for frame in (build.tiered_today, build.flagged, build.deduped):
             frame.unpersist()
     result = AudienceResult(folder, audience, funnel, removals, unmatched)
     sinks.write_table(result.review_list(), f"{folder}/review")

@@ -71,29 +71,30 @@ def parse_export_fields(data_lines: DataFrame) -> DataFrame:
     inside) into the eleven positional text fields.  Missing trailing fields
     are null; fields past the eleventh are ignored."""
     parsed = F.from_csv(F.col("line"), _EXPORT_LINE_SCHEMA, _CSV_OPTIONS)
-    return data_lines.withColumn("_f", parsed).select(
-        "export_date", "file_name", "line_no", "line", *[F.col(f"_f.{name}").alias(name) for name in EXPORT_FIELDS]
-    )
+    return data_lines.select("export_date", "file_name", "line_no", "line", F.inline(F.array(parsed)))
 
 
 def type_export_fields(fields: DataFrame) -> DataFrame:
     """Typed activity rows: counts keep the whole part of the lenient number,
-    revenue is rounded to cents, text fields stay as parsed."""
-    return fields.select(
-        "export_date",
-        "file_name",
-        "line_no",
-        "user_id",
-        "stream_name",
-        "namespace_id",
-        C.lenient_count("event_count").alias("event_count"),
-        C.lenient_count("sessions").alias("sessions"),
-        C.lenient_double("avg_session_duration").alias("avg_session_duration"),
-        C.lenient_money("purchase_revenue").alias("purchase_revenue"),
-        C.lenient_count("transactions").alias("transactions"),
-        C.lenient_count("active_users").alias("active_users"),
-        C.lenient_count("key_events").alias("key_events"),
-        "label",
+    revenue is rounded to cents, text fields stay as parsed.  The parse and
+    the number cleanup run once per line (``evaluate_once``) however many
+    filters later read the typed columns."""
+    return C.evaluate_once(
+        fields,
+        ["export_date", "file_name", "line_no"],
+        [
+            F.col("user_id"),
+            F.col("stream_name"),
+            F.col("namespace_id"),
+            C.lenient_count("event_count").alias("event_count"),
+            C.lenient_count("sessions").alias("sessions"),
+            C.lenient_double("avg_session_duration").alias("avg_session_duration"),
+            C.lenient_money("purchase_revenue").alias("purchase_revenue"),
+            C.lenient_count("transactions").alias("transactions"),
+            C.lenient_count("active_users").alias("active_users"),
+            C.lenient_count("key_events").alias("key_events"),
+            F.col("label"),
+        ],
     )
 
 
