@@ -229,14 +229,22 @@ class MeasurementResult:
 
 def run_measurement(measurement: Measurement, folder: str) -> MeasurementResult:
     """Compute conversions once, write them, then write every report table
-    derived from the written conversions."""
-    conversions = sinks.write_table(
-        measurement.conversions.select(*att.CONVERSION_COLUMNS), f"{folder}/conversions"
-    )
-    written = {
-        name: sinks.write_table(frame, f"{folder}/{name}")
-        for name, frame in measurement.reports(conversions).items()
-    }
+    derived from the written conversions.  Sends and batch anchors feed
+    several reports, so they are kept in memory for the job's duration."""
+    shared = (measurement.sends, measurement.anchors)
+    for frame in shared:
+        frame.persist()
+    try:
+        conversions = sinks.write_table(
+            measurement.conversions.select(*att.CONVERSION_COLUMNS), f"{folder}/conversions"
+        )
+        written = {
+            name: sinks.write_table(frame, f"{folder}/{name}")
+            for name, frame in measurement.reports(conversions).items()
+        }
+    finally:
+        for frame in shared:
+            frame.unpersist()
     return MeasurementResult(folder, conversions, written)
 
 
