@@ -14,8 +14,11 @@ from ebbtide.config import Policy
 # White space trimmed from both ends of ids, phones, emails and names: every
 # Unicode White_Space character plus the ASCII separators U+001C-U+001F, the
 # same set Python's str.strip() removes.
-_WS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
-_TRIM_PATTERN = rf"^{_WS}+|{_WS}+$"
+TRIMMED_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with an optional fraction or a
 # leading point, optional exponent.  Grouped digits, currency and words fail.
@@ -42,8 +45,9 @@ def _col(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Remove Unicode white space at both ends (tabs, no-break and
-    ideographic spaces included).  Spark's ``trim`` only removes ASCII spaces."""
-    return F.regexp_replace(_col(c), _TRIM_PATTERN, "")
+    ideographic spaces included).  Spark's one-argument ``trim`` only removes
+    ASCII spaces; ``btrim`` with the character set needs no regex."""
+    return F.btrim(_col(c), F.lit(TRIMMED_CHARS))
 
 
 def match_key(c: Column | str) -> Column:

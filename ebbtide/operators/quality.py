@@ -27,24 +27,31 @@ def field_count(line: F.Column) -> F.Column:
     return F.size(F.split(F.regexp_replace(line, _QUOTED, "x"), ",", -1))
 
 
-def parse_failures(data_lines: DataFrame) -> DataFrame:
-    """Record lines that cannot be read as an activity row: an unbalanced
-    quote, fewer fields than the counts need, or count fields that are filled
-    in but are not plain numbers.  They still count as data rows; this is the
-    quarantine list with file and line number."""
-    fields = parse_export_fields(data_lines)
-    quote_count = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
+def failure_reason(line: str = "line") -> F.Column:
+    """Why a parsed record line cannot be read as an activity row, or null:
+    an unbalanced quote, fewer fields than the counts need, or count fields
+    that are filled in but are not plain numbers.  Reads the text fields of
+    ``parse_export_fields`` and the raw ``line``."""
+    text = F.col(line)
+    quote_count = F.length(text) - F.length(F.regexp_replace(text, '"', ""))
     bad_number = F.lit(False)
     for name in _NUMERIC_FIELDS:
         value = C.trim_ws(name)
         bad_number = bad_number | (F.col(name).isNotNull() & (value != "") & ~value.rlike(C.PLAIN_NUMBER))
-    reason = (
+    return (
         F.when(quote_count % 2 == 1, F.lit("unbalanced_quote"))
-        .when(field_count(F.col("line")) < 8, F.lit("too_few_fields"))
+        .when(field_count(text) < 8, F.lit("too_few_fields"))
         .when(bad_number, F.lit("bad_number"))
     )
+
+
+def parse_failures(data_lines: DataFrame) -> DataFrame:
+    """Record lines that cannot be read as an activity row (see
+    ``failure_reason``).  They still count as data rows; this is the
+    quarantine list with file and line number."""
     return (
-        fields.withColumn("reason", reason)
+        parse_export_fields(data_lines)
+        .withColumn("reason", failure_reason())
         .where(F.col("reason").isNotNull())
         .select("file_name", "line_no", "export_date", "line", "reason")
     )
@@ -94,4 +101,4 @@ def export_quality_report(lines: DataFrame, stream_token: str, policy: Policy =
     )
 
 
-__all__ = ["export_quality_report", "parse_failures", "field_count", "is_comment_or_blank"]
+__all__ = ["export_quality_report", "failure_reason", "parse_failures", "field_count", "is_comment_or_blank"]

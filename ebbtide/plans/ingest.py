@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.config import RunConfig
 from ebbtide.functions import columns as C
-from ebbtide.operators.quality import parse_failures
+from ebbtide.operators.quality import failure_reason
 from ebbtide.plans.inputs import RunInputs
 from ebbtide.session import new_run_folder
 from ebbtide.sources import ingest, sinks
@@ -24,18 +24,32 @@ log = logging.getLogger(__name__)
 
 def activity_export_ingest(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Parse every export line into a typed activity row; write the typed
-    table and the quarantine of unreadable lines; log line counts per file."""
+    table and the quarantine of unreadable lines; log line counts per file.
+
+    The export is parsed once: the typed table is written with each line's
+    problem (and, for problem lines only, the raw text), and the quarantine
+    and the per-file counts are read from that written table.
+    """
     i = RunInputs(spark, source_dir, config)
     folder = new_run_folder(spark, "activity")
     lines = i.tables.activity_export()
-    data = ingest.export_data_lines(lines)
-    typed = sinks.write_table(ingest.type_export_fields(ingest.parse_export_fields(data)), f"{folder}/activity")
-    sinks.write_table(parse_failures(data), f"{folder}/quarantine")
+    fields = ingest.parse_export_fields(ingest.export_data_lines(lines))
+    issue = failure_reason()
+    flagged = fields.withColumn("issue", issue).withColumn(
+        "issue_line", F.when(F.col("issue").isNotNull(), F.col("line"))
+    )
+    written = sinks.write_table(ingest.type_export_fields(flagged, ("issue", "issue_line")), f"{folder}/activity")
+    sinks.write_table(
+        written.where(F.col("issue").isNotNull()).select(
+            "file_name", "line_no", "export_date", F.col("issue_line").alias("line"), F.col("issue").alias("reason")
+        ),
+        f"{folder}/quarantine",
+    )
     counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("raw_lines")).join(
-        typed.groupBy("file_name").agg(F.count(F.lit(1)).alias("parsed_rows")), "file_name", "left"
+        written.groupBy("file_name").agg(F.count(F.lit(1)).alias("parsed_rows")), "file_name", "left"
     )
     sinks.write_table(counts, f"{folder}/line_counts")
-    return typed.select(*ingest.ACTIVITY_COLUMNS)
+    return written.select(*ingest.ACTIVITY_COLUMNS)
 
 
 def customer_snapshot_ingest(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:

@@ -74,14 +74,15 @@ def parse_export_fields(data_lines: DataFrame) -> DataFrame:
     return data_lines.select("export_date", "file_name", "line_no", "line", F.inline(F.array(parsed)))
 
 
-def type_export_fields(fields: DataFrame) -> DataFrame:
+def type_export_fields(fields: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed activity rows: counts keep the whole part of the lenient number,
     revenue is rounded to cents, text fields stay as parsed.  The parse and
     the number cleanup run once per line (``evaluate_once``) however many
-    filters later read the typed columns."""
+    filters later read the typed columns.  ``carry`` names extra columns
+    passed through unchanged."""
     return C.evaluate_once(
         fields,
-        ["export_date", "file_name", "line_no"],
+        ["export_date", "file_name", "line_no", *carry],
         [
             F.col("user_id"),
             F.col("stream_name"),
