@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.config import Policy
+from ebbtide.functions import columns as C
 
 CATEGORICAL = ("tier", "value_band")
 COUNTS = ("event_count", "key_events", "sessions")
@@ -38,7 +39,7 @@ def send_day_activity(activity: DataFrame) -> DataFrame:
     session counts.  A partial aggregate, so a busy visitor never lands in
     one task as raw rows."""
     return activity.groupBy(
-        F.trim(F.col("user_id")).alias("customer_id"), F.col("export_date").alias("send_date")
+        C.trim_ws("user_id").alias("customer_id"), F.col("export_date").alias("send_date")
     ).agg(*[F.max(c).alias(c) for c in COUNTS])
 
 
@@ -114,3 +115,57 @@ def holdout_auc(model: PipelineModel, held_out: DataFrame) -> float:
     scored = model.transform(_prepared(held_out))
     evaluator = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="rawPrediction")
     return evaluator.evaluate(scored)
+
+
+def tier_score() -> F.Column:
+    """The intent tier as a score (A highest), the ranking the audience uses
+    today; the baseline a learnt score has to beat."""
+    tier = F.col("tier")
+    return F.when(tier == "A", 3.0).when(tier == "B", 2.0).when(tier == "C", 1.0).otherwise(0.0)
+
+
+def decile_report(scored: DataFrame, model_auc: float | None, tier_auc: float | None, train_sends: int) -> DataFrame:
+    """Held-out sends by score decile (10 = highest scores): sends,
+    conversions, conversion rate in percent and the score range, with the
+    model's and the tier's held-out AUC on every row.
+
+    Decile edges come from Spark's approximate quantiles of the scores (a
+    distributed sketch; only the nine edges reach the driver), so equal
+    scores share a decile and a decile may be empty.
+    """
+    edges = scored.approxQuantile("propensity", [i / 10 for i in range(1, 10)], 0.001)
+    decile = F.lit(1)
+    for edge in edges:
+        decile = decile + (F.col("propensity") > F.lit(edge)).cast("int")
+    held_out = scored.count()
+    return (
+        scored.withColumn("decile", decile)
+        .groupBy("decile")
+        .agg(
+            F.count(F.lit(1)).alias("sends"),
+            F.sum(LABEL).cast("bigint").alias("conversions"),
+            F.min("propensity").alias("min_score"),
+            F.max("propensity").alias("max_score"),
+        )
+        .select(
+            "decile",
+            "sends",
+            "conversions",
+            F.round(F.col("conversions") * 100.0 / F.col("sends"), 2).alias("cvr_pct"),
+            "min_score",
+            "max_score",
+            F.lit(model_auc).cast("double").alias("model_auc"),
+            F.lit(tier_auc).cast("double").alias("tier_auc"),
+            F.lit(train_sends).cast("bigint").alias("train_sends"),
+            F.lit(held_out).cast("bigint").alias("held_out_sends"),
+        )
+    )
+
+
+def auc_of(scored: DataFrame, score_col: str) -> float | None:
+    """Area under the ROC curve of ``score_col`` against the label, or None
+    when the rows hold only one class."""
+    if scored.select(LABEL).distinct().count() < 2:
+        return None
+    evaluator = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol=score_col)
+    return evaluator.evaluate(scored.select(F.col(score_col).cast("double").alias(score_col), LABEL))

@@ -72,3 +72,36 @@ def test_scores_are_probabilities_for_every_row(spark):
     assert scored.count() == 50
     assert scored.where("propensity is null or propensity < 0 or propensity > 1").count() == 0
     assert scored.columns == today.columns + ["propensity"]
+
+
+def test_decile_report_covers_every_held_out_send(spark):
+    # Made-up scored sends: the score is the label plus noise, so higher
+    # deciles convert more.
+    rng = random.Random(5)
+    rows = []
+    for i in range(500):
+        label = float(rng.random() < 0.3)
+        rows.append(Row(seq=i, tier=rng.choice("ABC"), label=label, propensity=label * 0.5 + rng.random() * 0.6))
+    scored = spark.createDataFrame(rows)
+    report = prop.decile_report(scored, prop.auc_of(scored, "propensity"), None, 123).orderBy("decile").collect()
+    assert sum(r["sends"] for r in report) == 500
+    assert sum(r["conversions"] for r in report) == sum(int(r.label) for r in rows)
+    assert {r["held_out_sends"] for r in report} == {500}
+    assert {r["train_sends"] for r in report} == {123}
+    assert report[-1]["cvr_pct"] > report[0]["cvr_pct"]
+    assert all(a["max_score"] <= b["min_score"] for a, b in zip(report, report[1:]))
+
+
+def test_auc_matches_pairwise_count(spark):
+    rng = random.Random(9)
+    rows = [Row(label=float(rng.random() < 0.4), s=float(rng.randint(0, 5))) for _ in range(300)]
+    pos = [r.s for r in rows if r.label == 1.0]
+    neg = [r.s for r in rows if r.label == 0.0]
+    pairs = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    expected = pairs / (len(pos) * len(neg))
+    assert abs(prop.auc_of(spark.createDataFrame(rows), "s") - expected) < 1e-9
+
+
+def test_auc_is_none_for_one_class(spark):
+    rows = spark.createDataFrame([Row(label=0.0, s=0.1), Row(label=0.0, s=0.9)])
+    assert prop.auc_of(rows, "s") is None
