@@ -133,24 +133,32 @@ def batch_labels(ledger: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
 
 
-def cooldown_violations(sends: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Sends to a phone that an earlier send (strictly earlier date) still
-    had in cooldown: this date <= earlier date + cooldown days.
+def previous_send_days(sends: DataFrame) -> DataFrame:
+    """Per (cleaned phone, parsed send day): the phone's previous send day and
+    the first (batch, seq) sent on it (null for a phone's first day).
 
     Sends are first collapsed to one row per (phone, day) keeping the first
     (batch, seq) of that day; the day rows of a phone are bounded by the
     calendar, so the per-phone window over them stays small however many
-    sends the phone has.  The latest earlier day is the previous day row.
+    sends the phone has.
     """
     dated = sends.where(F.col("send_date_parsed").isNotNull() & F.col("phone_clean").isNotNull())
     days = dated.groupBy("phone_clean", "send_date_parsed").agg(F.min(F.struct("batch_id", "seq")).alias("first"))
     by_day = Window.partitionBy("phone_clean").orderBy("send_date_parsed")
-    previous = days.select(
+    return days.select(
         "phone_clean",
         "send_date_parsed",
         F.lag("send_date_parsed").over(by_day).alias("previous_send_date"),
         F.lag("first").over(by_day).alias("previous"),
-    ).where(F.col("previous_send_date").isNotNull())
+    )
+
+
+def cooldown_violations(sends: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Sends to a phone that an earlier send (strictly earlier date) still
+    had in cooldown: this date <= earlier date + cooldown days.  The latest
+    earlier day is the previous day row of ``previous_send_days``."""
+    dated = sends.where(F.col("send_date_parsed").isNotNull() & F.col("phone_clean").isNotNull())
+    previous = previous_send_days(sends).where(F.col("previous_send_date").isNotNull())
     return (
         dated.join(previous, ["phone_clean", "send_date_parsed"], "inner")
         .where(F.col("send_date_parsed") <= F.date_add("previous_send_date", policy.cooldown_days))

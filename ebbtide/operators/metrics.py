@@ -337,3 +337,44 @@ def send_frequency_per_phone(sends: DataFrame, conversions: DataFrame) -> DataFr
         F.coalesce(F.sum("conversions"), F.lit(0)).cast("bigint").alias("conversions"),
         _money_sum("revenue").alias("revenue"),
     ).withColumnRenamed("phone_clean", "phone")
+
+
+def cooldown_length_backtest(outcomes: DataFrame, previous_days: DataFrame, lengths: list[int]) -> DataFrame:
+    """For each candidate cooldown length: how many past sends came within
+    that many days after an earlier send to the same phone (and so would
+    have been suppressed), and how many of those converted.
+
+    A first-order replay: each send is judged against the history as it
+    happened.  Sends are reduced to counts per gap in days before the lengths
+    are applied, so only one row per distinct gap meets the list of lengths.
+    """
+    gap = F.datediff("send_date_parsed", "previous_send_date")
+    per_send = outcomes.join(
+        previous_days.select("phone_clean", "send_date_parsed", "previous_send_date"),
+        ["phone_clean", "send_date_parsed"],
+        "left",
+    )
+    per_gap = per_send.groupBy(gap.alias("gap")).agg(
+        F.count(F.lit(1)).alias("sends"), F.count_if("converted").alias("converted")
+    )
+    trial = per_gap.select("*", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("cooldown_days"))
+    hit = F.col("gap").isNotNull() & (F.col("gap") <= F.col("cooldown_days"))
+    summed = trial.groupBy("cooldown_days").agg(
+        F.sum("sends").cast("bigint").alias("sends"),
+        F.sum("converted").cast("bigint").alias("converted_sends"),
+        F.coalesce(F.sum(F.when(hit, F.col("sends"))), F.lit(0)).cast("bigint").alias("suppressed_sends"),
+        F.coalesce(F.sum(F.when(hit, F.col("converted"))), F.lit(0)).cast("bigint").alias("suppressed_converted"),
+    )
+    return summed.select(
+        "cooldown_days",
+        "sends",
+        "suppressed_sends",
+        (F.col("sends") - F.col("suppressed_sends")).alias("kept_sends"),
+        "suppressed_converted",
+        F.round(F.try_divide(F.col("suppressed_converted") * 100.0, F.col("converted_sends")), 2).alias(
+            "lost_conversion_pct"
+        ),
+        F.round(
+            F.try_divide(F.col("suppressed_converted") * 100.0, F.col("suppressed_sends")), 2
+        ).alias("suppressed_cvr_pct"),
+    )

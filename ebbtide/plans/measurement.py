@@ -36,6 +36,8 @@ DEDUP_OUTPUT = [
 ]
 
 BACKTEST_THRESHOLDS = list(range(5, 61, 5))
+# Cooldown lengths tried by the cooldown backtest, in days.
+COOLDOWN_LENGTHS = list(range(3, 22))
 
 
 class Measurement:
@@ -227,6 +229,15 @@ class MeasurementResult:
         self.tables = tables
 
 
+def cooldown_length_backtest_job(
+    spark: SparkSession, source_dir: str, config: RunConfig | None = None
+) -> DataFrame:
+    """Past sends that each cooldown length from 3 to 21 days would have
+    suppressed, and the conversions among them."""
+    m = _measurement(spark, source_dir, config)
+    return met.cooldown_length_backtest(_outcomes(m), led.previous_send_days(m.sends), COOLDOWN_LENGTHS)
+
+
 def run_measurement(measurement: Measurement, folder: str) -> MeasurementResult:
     """Compute conversions once, write them, then write every report table
     derived from the written conversions.  Sends and batch anchors feed
