@@ -378,3 +378,40 @@ def cooldown_length_backtest(outcomes: DataFrame, previous_days: DataFrame, leng
             F.try_divide(F.col("suppressed_converted") * 100.0, F.col("suppressed_sends")), 2
         ).alias("suppressed_cvr_pct"),
     )
+
+
+def tier_transition(outcomes: DataFrame, previous_days: DataFrame) -> DataFrame:
+    """Repeat sends by how the phone's intent tier and value band moved since
+    its previous send day: sends, converted sends and conversion rate per
+    (previous tier, tier, previous band, band).
+
+    The previous send is the first (batch, seq) of the phone's previous send
+    day (``previous_send_days``); its tier and band are joined back by that
+    key, so no phone's sends are gathered together.  First sends of a phone
+    have no previous send and are left out.
+    """
+    earlier = outcomes.select(
+        F.struct("batch_id", "seq").alias("previous"),
+        F.col("tier").alias("previous_tier"),
+        F.col("value_band").alias("previous_band"),
+    )
+    repeat = (
+        outcomes.join(
+            previous_days.where(F.col("previous").isNotNull()).select("phone_clean", "send_date_parsed", "previous"),
+            ["phone_clean", "send_date_parsed"],
+        )
+        .join(earlier, "previous", "left")
+    )
+    return (
+        repeat.groupBy("previous_tier", "tier", "previous_band", F.col("value_band").alias("band"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("sends"), F.count_if("converted").cast("bigint").alias("converted"))
+        .select(
+            "previous_tier",
+            "tier",
+            "previous_band",
+            "band",
+            "sends",
+            "converted",
+            F.round(F.col("converted") * 100.0 / F.col("sends"), 2).alias("cvr_pct"),
+        )
+    )

@@ -238,6 +238,13 @@ def cooldown_length_backtest_job(
     return met.cooldown_length_backtest(_outcomes(m), led.previous_send_days(m.sends), COOLDOWN_LENGTHS)
 
 
+def tier_transition_job(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Repeat sends by the move of the phone's tier and band since its
+    previous send day, with their conversion rate."""
+    m = _measurement(spark, source_dir, config)
+    return met.tier_transition(_outcomes(m), led.previous_send_days(m.sends))
+
+
 def run_measurement(measurement: Measurement, folder: str) -> MeasurementResult:
     """Compute conversions once, write them, then write every report table
     derived from the written conversions.  Sends and batch anchors feed

@@ -63,3 +63,35 @@ def test_backtest_matches_brute_force(spark):
 def test_backtest_of_no_sends_is_empty(spark):
     sends = spark.createDataFrame([], SCHEMA)
     assert met.cooldown_length_backtest(sends, led.previous_send_days(sends), [3, 10]).count() == 0
+
+
+def test_tier_transition_matches_brute_force(spark):
+    rng = random.Random(8)
+    rows = [
+        Row(**r.asDict(), tier=rng.choice(["A", "B", "C", None]), value_band=rng.choice(["vip", "regular"]))
+        for r in _outcomes(500, seed=6)
+    ]
+    sends = spark.createDataFrame(rows, SCHEMA + ", tier string, value_band string")
+    got = {
+        (r["previous_tier"], r["tier"], r["previous_band"], r["band"]): (r["sends"], r["converted"])
+        for r in met.tier_transition(sends, led.previous_send_days(sends)).collect()
+    }
+    first_of_day: dict[tuple, Row] = {}
+    for r in rows:
+        if r.phone_clean is None or r.send_date_parsed is None:
+            continue
+        key = (r.phone_clean, r.send_date_parsed)
+        if key not in first_of_day or (r.batch_id, r.seq) < (first_of_day[key].batch_id, first_of_day[key].seq):
+            first_of_day[key] = r
+    expected: dict[tuple, list[int]] = {}
+    for r in rows:
+        if r.phone_clean is None or r.send_date_parsed is None:
+            continue
+        earlier = [d for (p, d) in first_of_day if p == r.phone_clean and d < r.send_date_parsed]
+        if not earlier:
+            continue
+        prev = first_of_day[(r.phone_clean, max(earlier))]
+        cell = expected.setdefault((prev.tier, r.tier, prev.value_band, r.value_band), [0, 0])
+        cell[0] += 1
+        cell[1] += int(r.converted)
+    assert got == {k: tuple(v) for k, v in expected.items()}
