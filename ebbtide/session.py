@@ -36,8 +36,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint directory.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    it is.  Only when it is unset (a laptop or a test) is a private folder
-    created for it.
+    it is; a cluster session without it is an error, since a folder on one
+    machine would not survive the loss of that machine.  Only a local session
+    (a laptop or a test) with the setting unset gets a private folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
         configured = tempfile.mkdtemp(prefix="ebbtide-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
