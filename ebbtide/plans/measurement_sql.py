@@ -141,3 +141,47 @@ SELECT CAST(t AS INTEGER) AS threshold, count(o.seq) AS sent, COALESCE(sum(o.con
   CASE WHEN count(o.seq) = 0 THEN NULL ELSE COALESCE(sum(o.converted::INT), 0)::DOUBLE / count(o.seq) * 100 END AS cvr
 FROM range(5, 61, 5) r(t) LEFT JOIN outcomes o ON o.event_count >= r.t
 GROUP BY t"""
+_OUTCOMES_CTE = """
+outcomes AS (
+  SELECT s.*, EXISTS (SELECT 1 FROM conversions c WHERE c.batch_id = s.batch_id AND c.seq = s.seq) AS converted
+  FROM sends s
+)"""
+COOLDOWN_LENGTH_BACKTEST_SQL = f"""WITH {SENDS_CTE}, {_OUTCOMES_CTE},
+gaps AS (
+  SELECT o.converted, CAST(o.send_date_parsed - (
+    SELECT max(e.send_date_parsed) FROM sends e
+    WHERE e.phone_clean = o.phone_clean AND e.send_date_parsed < o.send_date_parsed
+  ) AS INTEGER) AS gap
+  FROM outcomes o
+),
+tried AS (
+  SELECT CAST(n AS INTEGER) AS cooldown_days, count(*) AS sends, count(*) FILTER (WHERE converted) AS converted_sends,
+    count(*) FILTER (WHERE gap <= n) AS suppressed_sends,
+    count(*) FILTER (WHERE gap <= n AND converted) AS suppressed_converted
+  FROM range(3, 22) r(n), gaps GROUP BY n
+)
+SELECT cooldown_days, sends, suppressed_sends, sends - suppressed_sends AS kept_sends, suppressed_converted,
+  CASE WHEN converted_sends = 0 THEN NULL ELSE round(suppressed_converted * 100.0 / converted_sends, 2) END
+    AS lost_conversion_pct,
+  CASE WHEN suppressed_sends = 0 THEN NULL ELSE round(suppressed_converted * 100.0 / suppressed_sends, 2) END
+    AS suppressed_cvr_pct
+FROM tried"""
+TIER_TRANSITION_SQL = f"""WITH {SENDS_CTE}, {_OUTCOMES_CTE},
+dated AS (SELECT * FROM outcomes WHERE phone_clean IS NOT NULL AND send_date_parsed IS NOT NULL),
+firsts AS (
+  SELECT phone_clean, send_date_parsed, tier AS previous_tier, value_band AS previous_band FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY phone_clean, send_date_parsed ORDER BY batch_id NULLS FIRST, seq NULLS FIRST) AS rn
+    FROM dated
+  ) WHERE rn = 1
+),
+repeats AS (
+  SELECT d.tier, d.value_band, d.converted, f.previous_tier, f.previous_band
+  FROM dated d JOIN firsts f ON f.phone_clean = d.phone_clean AND f.send_date_parsed = (
+    SELECT max(e.send_date_parsed) FROM dated e
+    WHERE e.phone_clean = d.phone_clean AND e.send_date_parsed < d.send_date_parsed
+  )
+)
+SELECT previous_tier, tier, previous_band, value_band AS band, count(*) AS sends,
+  count(*) FILTER (WHERE converted) AS converted, round(count(*) FILTER (WHERE converted) * 100.0 / count(*), 2) AS cvr_pct
+FROM repeats GROUP BY previous_tier, tier, previous_band, value_band"""
