@@ -53,16 +53,25 @@ def is_comment_or_blank(line) -> F.Column:
     return (C.trim_ws(line) == "") | line.startswith("#")
 
 
-def export_data_lines(lines: DataFrame) -> DataFrame:
+# Most export files whose header positions are broadcast to every task.  One
+# row per file (name and line number) stays within a few tens of megabytes.
+HEADER_BROADCAST_FILES = 200_000
+
+
+def export_data_lines(lines: DataFrame, broadcast_files: int = HEADER_BROADCAST_FILES) -> DataFrame:
     """Record lines of each export file: comment and blank lines dropped, and
     the first remaining line of every file (its header) removed.
 
     The header position comes from a per-file ``min(line_no)``, a partial
     aggregate of one row per file, so a file of any size is never gathered
-    into one task.
+    into one task.  The header rows are counted first: up to
+    ``broadcast_files`` of them are broadcast, so the export text is never
+    shuffled to drop one line per file; beyond that the anti join shuffles.
     """
     content = lines.where(~is_comment_or_blank("line"))
     headers = content.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    if headers.count() <= broadcast_files:
+        headers = F.broadcast(headers)
     return content.join(headers, ["file_name", "line_no"], "left_anti")
 
 
