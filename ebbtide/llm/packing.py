@@ -8,13 +8,14 @@ knapsack.  The patterns are then filled with the actual pieces in ranked order.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,50 +23,29 @@ from ebbtide.llm.tables import read_table, row_blocks, written
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
-#: Lengths are rounded up to multiples of this in the linear program.
-LENGTH_STEP = 4
-#: The program stops when no pattern can save more than this share.
-LP_GAP = 0.002
+#: The program stops when it can save no more than this share of sequences.
+LP_GAP = 0.001
+#: New patterns tried at most; the first ones are close to the best already.
+LP_PATTERNS = 200
 ROWS_PER_BLOCK = 20_000
-REMEMBERED_WORDS = 200_000
 
-WHITE_SPACE_RUN = re.compile(r"\s\s")
 
+#: How byte-level vocabularies split a text before they join bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-class _WordTokens(dict):
-    """Token ids of words, as bytes, worked out when first asked for."""
 
-    def __init__(self, tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
+def byte_pair_encoding(vocabulary: str) -> tiktoken.Encoding:
+    """The encoding of a byte-level vocabulary, a ``tokenizers`` JSON file.
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.encode(word)
-        return ids
-
-
-def document_tokens(texts: pd.Series, words: _WordTokens) -> list[bytes]:
-    """Ids of each text, 4 bytes little-endian each.
-
-    A byte-level tokenizer never joins the end of a word with white space
-    that stands alone, so a text may be cut before each space and around each
-    line break, and the ids of its words are looked up.  A text in which two
-    white-space characters meet is encoded in one go."""
-    found = []
-    for text in texts:
-        if not text:
-            found.append(b"")
-        elif WHITE_SPACE_RUN.search(text):
-            found.append(words.encode(text))
-        else:
-            if len(words) > REMEMBERED_WORDS:
-                words.clear()
-            lines = [line.replace(" ", "\n ").split("\n") for line in text.split("\n")]
-            found.append(words["\n"].join([b"".join([words[w] for w in line]) for line in lines]))
-    return found
+    Its ids rank the merges, which is all that is needed to encode faster."""
+    with open(vocabulary, encoding="utf-8") as file:
+        stored = json.load(file)
+    special = {token["content"] for token in stored["added_tokens"]}
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
+    hidden = [b for b in range(256) if b not in set(shown)]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
+    ranks = {bytes(map(byte_of.get, t)): n for t, n in stored["model"]["vocab"].items() if t not in special}
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -80,14 +60,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        words = _WordTokens(tokenizer)
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        encoding = byte_pair_encoding(tokenizer_file)
         for texts in batches:
-            yield pd.Series([ids + end for ids in document_tokens(texts, words)])
+            ids = (np.array([*encoding.encode_ordinary(t or ""), END_OF_DOCUMENT], "<u4") for t in texts)
+            yield pd.Series([i.tobytes() for i in ids])
 
     step = sequence_tokens
     total = (F.length("_ids") / 4).cast("long")
@@ -128,60 +104,76 @@ def _best_pattern(values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]
     return float(best[capacity]), pattern
 
 
+def _greedy_columns(demand: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """A first basis: bins filled largest first, each pattern used until one of
+    its sizes runs out.  That size is its row, which makes the basis regular."""
+    left = demand.astype(float)
+    basis, amounts = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+    while (left > 0).any():
+        column, room = np.zeros(len(sizes)), capacity
+        while (fitting := np.flatnonzero((left > 0) & (sizes <= room))).size:
+            k = fitting[-1]
+            column[k] = room // sizes[k]
+            room -= int(column[k]) * sizes[k]
+        used = np.flatnonzero(column)
+        row = used[(left[used] / column[used]).argmin()]
+        amount = left[row] / column[row]
+        left[used] = np.where(used == row, 0, np.maximum(left[used] - amount * column[used], 1e-9))
+        basis[:, row], amounts[row] = column, amount
+    return basis, amounts
+
+
 def cutting_patterns(demand: np.ndarray, gap: float = LP_GAP) -> list[tuple[int, dict[int, int]]]:
     """Patterns that cut all items from as few bins as the program finds.
 
     ``demand[i]`` items have size i + 1; a bin has size ``len(demand)``.
     Returns (bins, {size: items in each bin}) with every item cut exactly
     once.  Column generation by the revised simplex method: the knapsack
-    prices a new pattern against the current dual values until none can save
-    more than ``gap``.  Solutions are rounded down; what remains, at most a
-    few items per size, is packed largest first."""
+    prices a new pattern against the current dual values, until the bins are
+    within ``gap`` of the items' volume or no pattern can save more than that.
+    Solutions are rounded down; what remains, less than a bin per pattern, is
+    packed largest first."""
     capacity = len(demand)
     sizes = np.flatnonzero(demand) + 1
     left = demand.astype(int).copy()
     patterns: Counter = Counter()
-    if len(sizes):
-        # Start: each size alone, as many as fit.
-        basis = np.diag((capacity // sizes).astype(float))
-        inverse = np.diag(1 / np.diag(basis))
-        amounts = inverse @ demand[sizes - 1]
-        for _ in range(20 * len(sizes)):
-            duals = inverse.sum(axis=0)
-            values = np.full(capacity, -1.0)
-            values[sizes - 1] = duals
-            worth, column = _best_pattern(values, capacity)
-            if worth <= 1 + gap:
-                break
-            entering = column[sizes - 1]
-            change = inverse @ entering
-            with np.errstate(divide="ignore", invalid="ignore"):
-                ratio = np.where(change > 1e-9, np.maximum(amounts, 0) / change, np.inf)
-            out = int(ratio.argmin())
-            amounts -= ratio[out] * change
-            amounts[out] = ratio[out]
-            basis[:, out] = entering
-            pivot = inverse[out] / change[out]
-            inverse -= np.outer(change, pivot)
-            inverse[out] = pivot
-        for column, amount in zip(basis.T, amounts, strict=True):
-            counts = column.astype(int)
-            bins = min([int(amount + 1e-6), *(left[s - 1] // c for s, c in zip(sizes, counts, strict=True) if c)])
-            if bins > 0:
-                patterns[tuple((int(s), int(c)) for s, c in zip(sizes, counts, strict=True) if c)] += bins
-                left[sizes - 1] -= bins * counts
+    basis, amounts = _greedy_columns(demand[sizes - 1], sizes, capacity)
+    inverse = np.linalg.inv(basis)
+    least = demand @ np.arange(1, capacity + 1) / capacity
+    for _ in range(LP_PATTERNS):
+        duals = inverse.sum(axis=0)
+        values = np.full(capacity, -1.0)
+        values[sizes - 1] = duals
+        if amounts.sum() <= least * (1 + gap):
+            break
+        worth, column = _best_pattern(values, capacity)
+        if worth <= 1 + gap:
+            break
+        change = inverse @ column[sizes - 1]
+        ratio = np.full(len(sizes), np.inf)
+        np.divide(np.maximum(amounts, 0), change, out=ratio, where=change > 1e-9)
+        out = int(ratio.argmin())
+        amounts -= ratio[out] * change
+        amounts[out] = ratio[out]
+        basis[:, out] = column[sizes - 1]
+        pivot = inverse[out] / change[out]
+        inverse -= np.outer(change, pivot)
+        inverse[out] = pivot
+    for column, amount in zip(basis.T.astype(int), amounts, strict=True):
+        cut = {int(sizes[k]): int(column[k]) for k in np.flatnonzero(column)}
+        bins = min([int(amount + 1e-6), *(int(left[s - 1]) // c for s, c in cut.items())])
+        if bins > 0:
+            patterns[tuple(cut.items())] += bins
+            for s, c in cut.items():
+                left[s - 1] -= bins * c
     while left.any():
         room, cut = capacity, {}
         while room and (fitting := np.flatnonzero(left[:room])).size:
             size = int(fitting[-1]) + 1
-            items = min(int(left[size - 1]), room // size)
-            cut[size] = items
-            left[size - 1] -= items
-            room -= items * size
-        bins = 1 + min(int(left[s - 1]) // c for s, c in cut.items())
-        for s, c in cut.items():
-            left[s - 1] -= (bins - 1) * c
-        patterns[tuple(sorted(cut.items()))] += bins
+            cut[size] = min(int(left[size - 1]), room // size)
+            left[size - 1] -= cut[size]
+            room -= cut[size] * size
+        patterns[tuple(sorted(cut.items()))] += 1
     return [(bins, dict(p)) for p, bins in patterns.items()]
 
 
@@ -196,10 +188,8 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> Da
     blocks whose starts are running sums, so a length that a third of all
     pieces share is spread over many tasks.  An empty table gives an empty
     result."""
-    step = LENGTH_STEP if sequence_tokens % LENGTH_STEP == 0 else 1
-    size = F.ceil(F.col("length") / step).cast("int")
-    counts = {r["size"]: r["count"] for r in pieces.groupBy(size.alias("size")).count().collect()}
-    demand = np.zeros(sequence_tokens // step, int)
+    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    demand = np.zeros(sequence_tokens, int)
     for s, n in counts.items():
         demand[s - 1] = n
 
@@ -210,12 +200,11 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> Da
             used[s] += bins * each
         first += bins
     spark = pieces.sparkSession
-    ranges = spark.createDataFrame(slots, "_s int, _from long, _to long, _each long, _first long")
+    ranges = spark.createDataFrame(slots, "_s long, _from long, _to long, _each long, _first long")
 
     blocks = row_blocks(sum(counts.values()), ROWS_PER_BLOCK)
-    sized = pieces.withColumn("_size", size).withColumn(
-        "_block", F.pmod(F.xxhash64("doc_id", "start"), F.lit(blocks)).cast("int")
-    )
+    block = F.pmod(F.xxhash64("doc_id", "start"), F.lit(blocks)).cast("int")
+    sized = pieces.withColumns({"_size": F.col("length"), "_block": block})
     earlier = Window.partitionBy("_s2").orderBy("_b2").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         sized.groupBy(F.col("_size").alias("_s2"), F.col("_block").alias("_b2"))
