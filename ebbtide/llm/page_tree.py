@@ -41,7 +41,7 @@ AROUND_WORDS = frozenset(
 )
 
 TAG = re.compile(
-    r"<(?:!--.*?(?:--!?>|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>)", re.S
+    r"<(?:!--.*?(?:--!?>|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>)", re.S
 )
 NAMES = re.compile(r"""(?:^|\s)(?:id|class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 MARKED_MAIN = re.compile(r'data-main="([01])"')
@@ -73,8 +73,9 @@ def parse_page(page: str) -> list[Node]:
         elif end > at and nodes[stack[-1]].pieces:
             nodes[stack[-1]].pieces.append((block, " ", False))
 
-    position = 0
-    while found := TAG.search(page, position):
+    # Without this end, each "<" after the last ">" would be tried to the end.
+    position, end_of_tags = 0, page.rfind(">") + 1
+    while found := TAG.search(page, position, end_of_tags):
         text(found.start())
         at = position = found.end()
         tag = found[2] and found[2].lower()
