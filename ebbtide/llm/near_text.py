@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.llm.links import connected_groups
@@ -26,9 +26,7 @@ HASHES, ORDERS = 120, 24
 DEPTHS = (5, 10, 20, 40)
 #: In a region of up to so many texts all are compared; a larger one is also
 #: divided at the next depth.
-CROWDED = 40
-#: Independent choices of the text with which a crowded region's are compared.
-LEADERS = 3
+CROWDED = 32
 
 _rng = np.random.default_rng(20240229)
 _odd = lambda *shape: _rng.integers(0, 1 << 63, shape, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -78,7 +76,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _described(shingle_words: int):
-    @F.pandas_udf("n_shingles long, set_key binary, sketch binary, prefixes array<long>")
+    @F.pandas_udf("n_shingles long, set_key binary, sketch array<long>, prefixes array<long>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
@@ -89,76 +87,64 @@ def _described(shingle_words: int):
                     continue
                 mins = signature(found)
                 ordered = _mixed((mins[TREE_ORDER] + np.uint64(1)) * HASH_FACTORS[: DEPTHS[-1]])
-                prefixes = np.cumsum(ordered, axis=1)[:, PREFIX_ENDS].astype(np.int64).ravel()
+                prefixes = np.cumsum(ordered, axis=1)[:, PREFIX_ENDS].astype(np.int64).T.ravel()
+                bits = np.packbits(np.append(mins & np.uint32(1), np.zeros(-HASHES % 128, np.uint32)).astype(bool))
                 whole = np.array([np.add.reduce(found * FIRST ^ found >> np.uint64(7)), np.add.reduce(_mixed(found))])
-                rows.append((len(found), whole.tobytes(), mins.astype(np.uint8).tobytes(), prefixes))
+                rows.append((len(found), whole.tobytes(), bits.view(np.int64), prefixes))
             yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "sketch", "prefixes"])
 
     return describe
 
 
-def neighbours(texts: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of ids that share a region of the forest.
+def neighbours(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of ids that share a region of the forest
+    and may be similar.
 
-    ``texts`` has ``id`` and ``prefixes`` (for one order after the other, a
-    key at each depth).
-    A region's size and leaders come from one grouped aggregate, so no region
-    is gathered in one task; only regions of up to ``CROWDED`` texts are
-    listed and paired."""
-    trees = F.transform(
-        F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda t: F.slice("prefixes", t * len(DEPTHS) + 1, len(DEPTHS))
-    )
-    rows = texts.select("id", F.posexplode(trees).alias("tree", "keys"))
-    pairs = None
+    ``texts`` has ``id``, ``n_shingles``, ``sketch`` and ``prefixes`` (for one
+    depth after the other, a key in each order).  Only a count per region is
+    needed to find the texts that are not alone; only regions of up to
+    ``CROWDED`` texts are listed and paired.  In a larger one, which may hold a
+    third of all texts, each is compared with the region's leader, and the
+    region is divided at the next depth."""
+    about = texts.select("id", "n_shingles", "sketch")
+    inside, pairs = None, None
     for level in range(len(DEPTHS)):
-        key = F.xxhash64(F.lit(level), "tree", F.col("keys")[level])
-        keyed = rows.withColumn("region", key)
-        leaders = [F.min(F.struct(F.xxhash64("id", F.lit(k)), "id"))["id"].alias(f"leader{k}") for k in range(LEADERS)]
-        regions = keyed.groupBy("region").agg(F.count(F.lit(1)).alias("n"), *leaders).where("n > 1")
+        keys = F.slice("prefixes", level * ORDERS + 1, ORDERS)
+        rows = texts.select("id", F.posexplode(keys).alias("tree", "key"))
+        if inside is not None:
+            rows = rows.join(inside, ["id", "tree"], "left_semi")
+        rows = rows.select("id", "tree", F.xxhash64("tree", "key").alias("region"))
+        shared = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         # Texts alone in their region leave the forest here.
-        rows = written(keyed.join(regions, "region"), "forest")
-        small = (
-            rows.where(F.col("n") <= CROWDED)
-            .groupBy("region")
-            .agg(F.collect_list("id").alias("ids"))
-            .select("ids", F.explode("ids").alias("a"))
-            .select("a", F.explode("ids").alias("b"))
-        )
+        rows = written(rows.join(shared, "region").join(about, "id"), "forest")
+        text = F.struct("id", "n_shingles", "sketch")
+        listed = rows.where(F.col("n") <= CROWDED).groupBy("region").agg(F.collect_list(text).alias("all"))
+        small = listed.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b"))
         crowded = rows.where(F.col("n") > CROWDED)
-        led = crowded.select(
-            F.col("id").alias("a"), F.explode(F.array(*[f"leader{k}" for k in range(LEADERS)])).alias("b")
+        first = crowded.groupBy("region").agg(F.min(F.struct(F.xxhash64("id", F.lit(level)).alias("p"), "id"))["id"].alias("id"))
+        leaders = first.join(about, "id").select("region", text.alias("b"))
+        led = crowded.select("region", text.alias("a")).join(leaders, "region").select("a", "b")
+        both = small.where("a.id < b.id").unionByName(led.where("a.id <> b.id"))
+        likely = both.where(may_be_similar(F.col("a"), F.col("b"), percent)).select(
+            F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")
         )
-        found = small.where("a < b").unionByName(
-            led.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        )
-        pairs = found if pairs is None else pairs.unionByName(found)
-        rows = crowded.select("id", "tree", "keys")
-        if rows.isEmpty():
+        pairs = likely if pairs is None else pairs.unionByName(likely)
+        inside = crowded.select("id", "tree")
+        if inside.isEmpty():
             break
     return pairs.distinct()
 
 
-def _equal_bytes(a: pd.Series, b: pd.Series) -> pd.Series:
-    if a.empty:
-        return pd.Series([], dtype="int32")
-    left, right = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (a, b))
-    return pd.Series((left == right).sum(axis=1).astype("int32"))
-
-
-def likely_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sizes allow the similarity and whose signatures agree to
-    within six standard deviations of it."""
+def may_be_similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether the sizes of two texts allow the similarity and their sketches,
+    one bit of each hash of the signature, agree to within six standard
+    deviations of it."""
     share = percent / 100
-    equal_bytes = F.pandas_udf(_equal_bytes, "int")
-    least = int(HASHES * share - 6 * (HASHES * share * (1 - share)) ** 0.5)
-    side = lambda s: texts.select(F.col("id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}"))
-    return (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .where(equal_bytes("sketch_a", "sketch_b") >= least)
-        .select("a", "b")
-    )
+    differ = (1 - share) / 2
+    most = int(HASHES * differ + 6 * (HASHES * differ * (1 - differ)) ** 0.5)
+    bits = lambda k: F.bit_count(a["sketch"][k].bitwiseXOR(b["sketch"][k]))
+    sizes = 100 * F.least(a["n_shingles"], b["n_shingles"]) >= percent * F.greatest(a["n_shingles"], b["n_shingles"])
+    return sizes & (bits(0) + bits(1) <= most)
 
 
 def confirmed_pairs(pairs: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
@@ -203,8 +189,7 @@ def near_duplicate_groups(
     classes = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"))
     classes = written(classes, "equal-sets")
     texts = described.join(classes.select(F.col("id").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "id")
-    sketches = written(texts.select("id", "n_shingles", "sketch"), "sketches")
-    near = written(likely_pairs(neighbours(texts), sketches, percent), "near")
+    near = written(neighbours(texts, percent), "near")
 
     named = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     bodies = docs.select(F.col("doc_id").alias("id"), "text").join(named, "id", "left_semi")
