@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbtide.llm.tables import read_table, written
+from ebbtide.llm.tables import read_table, text_udf, written
 
 TURN, BODY, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Strings that must not stand in a text as they are: this template's marks
@@ -115,7 +115,7 @@ def format_reply_trees(messages: DataFrame, best: int | None = None) -> DataFram
     if best is not None:
         ranked = ranked.where(F.col("branch") <= best)
 
-    @F.pandas_udf("formatted string, spans array<struct<start:long,end:long>>")
+    @text_udf("formatted string, spans array<struct<start:long,end:long>>")
     def write(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for paths_of_turns in batches:
             rows = []
@@ -155,7 +155,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """What can be read back from each formatted conversation: its turns, and
     the text that a model is trained on."""
 
-    @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    @text_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
     def read(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         digest = lambda s: hashlib.sha256(s.encode("utf-8")).hexdigest()
         for texts, all_spans in batches:

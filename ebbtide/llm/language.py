@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.llm.tables import read_table
+from ebbtide.llm.tables import read_table, text_udf
 
 UNKNOWN = "und"
 #: Training texts of each language; a larger corpus is sampled by id hash.
@@ -24,35 +24,44 @@ DOCS_PER_LANGUAGE = 1_000
 #: Words of fewer uses than this in the training texts are left to n-grams.
 LEAST_WORD_USES = 2
 LONGEST_NGRAM = 4
-#: Words whose scores a task remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams in each language."""
+    """Log frequencies of words and n-grams in each language: where each is
+    found in ``scores``, which has a column per language."""
 
-    def __init__(self, languages: list[str], words: dict[str, np.ndarray], ngrams: dict[str, np.ndarray]):
+    def __init__(self, languages: list[str], words: pd.DataFrame, ngrams: pd.DataFrame):
         self.languages = languages
-        self.words = words
-        self.ngrams = ngrams
-
-    def word_score(self, word: str) -> np.ndarray:
-        """Log frequency per language; for an unseen word the mean over its
-        positions of the longest known n-gram's."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
-        padded = f" {word} "
-        found = []
+        self.words = {w: k for k, w in enumerate(words.index)}
+        self.ngrams = {g: k for k, g in enumerate(ngrams.index, len(words))}
+        self.scores = np.concatenate([words.to_numpy(), ngrams.to_numpy()])
+
+    def ngram_rows(self, word: str) -> list[int]:
+        """Of an unseen word, the longest known n-gram at each position."""
+        padded, found = f" {word} ", []
         for start in range(len(padded) - 1):
             for n in range(LONGEST_NGRAM, 0, -1):
-                score = self.ngrams.get(padded[start : start + n])
-                if score is not None:
-                    found.append(score)
+                row = self.ngrams.get(padded[start : start + n])
+                if row is not None:
+                    found.append(row)
                     break
-        return np.mean(found, axis=0) if found else np.zeros(len(self.languages))
+        return found
+
+    def log_likelihood(self, text: str) -> np.ndarray:
+        """Sum over the words of ``text``; the n-grams of an unseen word share
+        the weight of one word."""
+        rows, weights = [], []
+        for word, uses in Counter(NOT_LETTERS.split(text.lower())).items():
+            row = self.words.get(word)
+            if row is not None:
+                rows.append(row)
+                weights.append(uses)
+            elif word and (found := self.ngram_rows(word)):
+                rows += found
+                weights += [uses / len(found)] * len(found)
+        return np.array(weights) @ self.scores[rows] if rows else np.zeros(len(self.languages))
 
 
 def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
@@ -63,7 +72,7 @@ def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], pd.DataFrame(), pd.DataFrame())
     part = F.lit(0.0)
     for lang, n in sizes.items():
         part = F.when(F.col("lang") == lang, F.lit(min(1.0, docs_per_language / n))).otherwise(part)
@@ -95,7 +104,8 @@ def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -
     return model
 
 
-def _log_frequencies(counts: DataFrame, languages: list[str]) -> dict[str, np.ndarray]:
+def _log_frequencies(counts: DataFrame, languages: list[str]) -> pd.DataFrame:
+    """One row per word, one column per language."""
     frequent = (
         counts.groupBy("word")
         .agg(F.sum("count").alias("uses"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by"))
@@ -103,12 +113,9 @@ def _log_frequencies(counts: DataFrame, languages: list[str]) -> dict[str, np.nd
         .select("word", F.array(*[F.coalesce(F.col("by")[lang], F.lit(0)) for lang in languages]).alias("n"))
         .toPandas()
     )
-    if frequent.empty:
-        return {}
-    table = np.stack(frequent["n"].to_numpy()).astype(float)
-    logs = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))
-    logs -= logs.mean(axis=1, keepdims=True)
-    return dict(zip(frequent["word"], logs, strict=True))
+    table = np.array(frequent["n"].to_list(), float).reshape(-1, len(languages))
+    logs = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * max(len(table), 1)))
+    return pd.DataFrame(logs - logs.mean(axis=1, keepdims=True), index=frequent["word"])
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:
@@ -117,31 +124,15 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     letters, or a model without languages gives ``und`` and 0; ties go to the
     first language in code-point order."""
 
-    @F.pandas_udf("lang_pred string, score double")
+    @text_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        rows: dict[str, int] = {}
-        scores = np.zeros((1024, len(model.languages)))
-
-        def row_of(token: str) -> int:
-            nonlocal scores
-            words = [w for w in NOT_LETTERS.split(token) if w]
-            if len(rows) == len(scores):
-                scores = np.concatenate([scores, np.zeros_like(scores)])
-            at = rows[token] = len(rows)
-            scores[at] = sum((model.word_score(w) for w in words), np.zeros(len(model.languages)))
-            return at
-
         for texts in batches:
             found = []
             for text in texts:
                 if not text or not model.languages or not any(map(str.isalpha, text)):
                     found.append((UNKNOWN, 0.0))
                     continue
-                if len(rows) > REMEMBERED_WORDS:
-                    rows.clear()
-                uses = Counter(text.lower().split())
-                at = [rows[t] if t in rows else row_of(t) for t in uses]
-                total = np.fromiter(uses.values(), float, len(uses)) @ scores[at]
+                total = model.log_likelihood(text)
                 odds = np.exp(total - total.max())
                 best = int(odds.argmax())
                 found.append((model.languages[best], float(odds[best] / odds.sum())))

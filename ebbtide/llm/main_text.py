@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.llm.page_tree import FEATURES, HIDDEN, MARKED_MAIN, chosen_text, node_features, parse_page
-from ebbtide.llm.tables import read_table
+from ebbtide.llm.tables import read_table, text_udf
 
 #: Pages laid out to learn from; their number doesn't depend on the input.
 TRAINING_PAGES = 500
@@ -175,7 +175,7 @@ def main_text(page: Column, model: BoostedTrees) -> Column:
     inside a block made one space, blocks joined by line breaks.  A null or
     empty page has an empty text.  Nothing is cut off at any length."""
 
-    @F.pandas_udf("string")
+    @text_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for pages in batches:
             texts = []

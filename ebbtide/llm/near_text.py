@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.llm.links import connected_groups
-from ebbtide.llm.tables import read_table, written
+from ebbtide.llm.tables import read_table, text_udf, written
 
 SIMILAR_PERCENT = 80
 SHINGLE_WORDS = 2
@@ -76,7 +76,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _described(shingle_words: int):
-    @F.pandas_udf("n_shingles long, set_key binary, sketch array<long>, prefixes array<long>")
+    @text_udf("n_shingles long, set_key binary, sketch array<long>, prefixes array<long>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
@@ -151,7 +151,7 @@ def confirmed_pairs(pairs: DataFrame, docs: DataFrame, percent: int, shingle_wor
     """Pairs whose full shingle sets are similar enough.  ``docs`` has ``id``
     and ``text``."""
 
-    @F.pandas_udf("boolean")
+    @text_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         sets: dict[str, np.ndarray] = {}
         answers = []
@@ -188,7 +188,12 @@ def near_duplicate_groups(
     )
     classes = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"))
     classes = written(classes, "equal-sets")
-    texts = described.join(classes.select(F.col("id").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "id")
+    texts = written(
+        described.join(classes.select(F.col("id").alias("doc_id")), "doc_id")
+        .withColumnRenamed("doc_id", "id")
+        .drop("set_key"),
+        "distinct-texts",
+    )
     near = written(neighbours(texts, percent), "near")
 
     named = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()

@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbtide.llm.tables import read_table, row_blocks, written
+from ebbtide.llm.tables import read_table, row_blocks, text_udf, written
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
@@ -58,7 +58,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
     null or empty text is one piece of length 1.  ``tokenizer_file`` must be
     readable on every executor."""
 
-    @F.pandas_udf("binary")
+    @text_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = byte_pair_encoding(tokenizer_file)
         for texts in batches:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.session import new_run_folder
 
+#: Most bytes of texts that go to Python at once.
+BATCH_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The table stored at ``<source_dir>/<name>.parquet``."""
@@ -28,3 +32,10 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 def row_blocks(rows: int, per_block: int) -> int:
     """How many blocks of about ``per_block`` rows hold ``rows`` rows."""
     return max(1, -(-rows // per_block))
+
+
+def text_udf(returns: str):
+    """A pandas UDF for texts of any length: from now on the session's batches
+    are bounded by bytes, not only by rows, so that a worker's memory is too."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return F.pandas_udf(returnType=returns)
