@@ -6,7 +6,7 @@ orders and send ledger into:
 * today's ranked, suppressed, one-per-phone audience (``plans.audience``),
 * attribution of later orders to earlier sends and the campaign report
   (``plans.measurement``),
-* cooldown status of the send ledger (``plans.ledger``),
+* cooldown status of the send ledger (``plans.history``),
 * web-analytics jobs over raw hits (``plans.web``) and their streaming
   counterparts (``streaming``).
 

@@ -100,7 +100,10 @@ def activity_rollup(hits: DataFrame, as_of: date, policy: Policy = Policy()) ->
     per_user = per_session.groupBy("user_id", "stream_name").agg(
         F.sum("hits").alias("event_count"),
         F.count(F.lit(1)).alias("sessions"),
-        F.avg(C.seconds_between("first_ts", "last_ts")).alias("avg_session_duration"),
+        # Whole microseconds add up to the same in any order of rows.
+        (F.sum(F.timestamp_diff("MICROSECOND", "first_ts", "last_ts")) / F.count(F.lit(1)) / 1_000_000.0).alias(
+            "avg_session_duration"
+        ),
         F.sum("revenue").alias("revenue"),
         F.sum("key_events").alias("key_events"),
     )

@@ -16,9 +16,10 @@ from ebbtide.sources.ingest import (
     type_export_fields,
 )
 
-# Quoted sections of a CSV line (doubled quotes inside), removed before
-# counting separators so that commas inside quotes do not count.
-_QUOTED = r'"([^"]|"")*"'
+# Quoted sections of a CSV line, removed before counting separators so that
+# commas inside quotes do not count.  A field with doubled quotes inside is
+# several such sections in a row.
+_QUOTED = r'"[^"]*"'
 _NUMERIC_FIELDS = EXPORT_FIELDS[3:10]
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbtide.session import ensure_checkpoint_dir
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name``: the 1-based position of each row when ``df`` is sorted by
@@ -23,6 +25,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     directory so the partition layout used for the counts is exactly the one
     used for the rows, even if an executor is lost and work is redone.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())

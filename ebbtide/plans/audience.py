@@ -53,7 +53,7 @@ class AudienceBuild:
 
     @cached_property
     def parsed_today(self) -> DataFrame:
-        return self.inputs.activity.where(F.col("export_date") == F.lit(self.as_of))
+        return self.inputs.activity_today
 
     @cached_property
     def valid_today(self) -> DataFrame:
@@ -297,10 +297,12 @@ def phone_dedup_job(spark: SparkSession, source_dir: str, config: RunConfig | No
 
 
 def same_day_suppression_job(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
-    """Deduplicated audience minus people who ordered today.  Fails when the
-    orders table has no order on the run date (the check cannot be made)."""
+    """Deduplicated audience minus people who ordered today.  Writes those
+    removed with their order ids.  Fails when the orders table has no order on
+    the run date (the check cannot be made)."""
     build = _build(spark, source_dir, config)
     require_orders_on(build)
+    sinks.write_table(build.same_day_removals, f"{_folder(build.inputs)}/same_day_removals")
     return build.final.select(*aud.AUDIENCE_COLUMNS)
 
 
@@ -311,8 +313,10 @@ def priority_order_job(spark: SparkSession, source_dir: str, config: RunConfig |
 
 
 def audience_funnel_job(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
-    """Counts at each stage of today's build."""
-    return _build(spark, source_dir, config).funnel()
+    """Counts at each stage of today's build, stored with the run date."""
+    build = _build(spark, source_dir, config)
+    funnel = build.funnel().withColumn("run_date", F.lit(build.as_of))
+    return sinks.write_table(funnel, f"{_folder(build.inputs)}/funnel").drop("run_date")
 
 
 def require_orders_on(build: AudienceBuild) -> None:
@@ -339,7 +343,7 @@ class AudienceResult:
         return self.audience.orderBy("priority").select(*REVIEW_COLUMNS)
 
     def upload_list(self, country_code: str) -> DataFrame:
-        return self.audience.orderBy("priority").select(F.lit(country_code).alias("country_code"), "phone")
+        return self.audience.select(F.lit(country_code).alias("country_code"), "phone", "priority")
 
 
 def run_audience(inputs: RunInputs, folder: str) -> AudienceResult:
@@ -366,29 +370,35 @@ def run_audience(inputs: RunInputs, folder: str) -> AudienceResult:
             frame.unpersist()
     result = AudienceResult(folder, audience, funnel, removals, unmatched)
     sinks.write_table(result.review_list(), f"{folder}/review")
-    sinks.write_delimited(result.upload_list(inputs.policy.country_code), f"{folder}/upload", order=None)
-    unknown = [r["user_id"] for r in unmatched.select("user_id").limit(50).collect()]
+    upload = result.upload_list(inputs.policy.country_code)
+    sinks.write_delimited(upload, f"{folder}/upload", columns=["country_code", "phone"], order=["priority"])
+    unknown = unmatched.count()
     if unknown:
-        log.warning("visitors with no customer record on %s (first %d shown): %s", build.as_of, len(unknown), unknown)
+        log.warning("%d visitors with no customer record on %s, all listed in %s/unmatched", unknown, build.as_of, folder)
     return result
 
 
+def _folder(inputs: RunInputs) -> str:
+    """Where the day's lists go: the run's workspace, or else a new folder."""
+    workspace = inputs.config.workspace
+    return f"{workspace}/audience" if workspace else new_run_folder(inputs.spark, "audience")
+
+
 def build_audience(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Whole daily audience job; returns the written audience with priority."""
     inputs = RunInputs(spark, source_dir, config)
-    folder = f"{inputs.config.workspace}/audience" if inputs.config.workspace else new_run_folder(spark, "audience")
-    return run_audience(inputs, folder).audience.select(*aud.AUDIENCE_COLUMNS, "priority")
+    return run_audience(inputs, _folder(inputs)).audience.select(*aud.AUDIENCE_COLUMNS, "priority")
 
 
 def audience_review(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """The written review list of today's audience."""
     inputs = RunInputs(spark, source_dir, config)
-    result = run_audience(inputs, new_run_folder(spark, "audience"))
+    result = run_audience(inputs, _folder(inputs))
     return spark.read.parquet(f"{result.folder}/review")
 
 
 def upload_list(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """The written upload list (country code and phone), read back as text."""
     inputs = RunInputs(spark, source_dir, config)
-    result = run_audience(inputs, new_run_folder(spark, "audience"))
+    result = run_audience(inputs, _folder(inputs))
     return spark.read.schema("country_code string, phone string").option("header", True).csv(f"{result.folder}/upload")

@@ -104,7 +104,7 @@ def run_daily_cycle(spark: SparkSession, source_dir: str, config: RunConfig, wor
     run_measurement(Measurement(inputs, ledger=before_today), f"{day}/reports")
 
     audience = run_audience(inputs, f"{day}/lists").audience
-    sinks.append_batch(batch_rows(audience, as_of, config), workspace.ledger)
+    sinks.append_batch(batch_rows(audience, as_of, config), label, workspace.ledger)
     return workspace.read_ledger().where(F.col("batch_id") == F.lit(label)).select(*BATCH_COLUMNS)
 
 
@@ -130,8 +130,8 @@ def ledger_append(spark: SparkSession, source_dir: str, config: RunConfig | None
     workspace.ensure_ledger(tables.send_ledger())
     inputs = RunInputs(spark, source_dir, config, ledger_override=workspace.read_ledger())
     audience = run_audience(inputs, f"{workspace.day(config.as_of)}/lists").audience
-    sinks.append_batch(batch_rows(audience, config.as_of, config), workspace.ledger)
     label = C.batch_label_text(config.as_of, config.policy)
+    sinks.append_batch(batch_rows(audience, config.as_of, config), label, workspace.ledger)
     return workspace.read_ledger().where(F.col("batch_id") == F.lit(label)).select(*BATCH_COLUMNS)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.config import RunConfig
 from ebbtide.sources import ingest
@@ -36,6 +37,13 @@ class RunInputs:
     def activity(self) -> DataFrame:
         return ingest.activity_export_ingest(self.tables.activity_export())
 
+    @cached_property
+    def activity_today(self) -> DataFrame:
+        """Activity rows of the run date.  All lines of an export file have one
+        date, so the filter comes first and other days are never read."""
+        lines = self.tables.activity_export().where(F.col("export_date") == F.lit(self.config.as_of))
+        return ingest.activity_export_ingest(lines)
+
     @cached_property
     def customers_raw(self) -> DataFrame:
         return self.tables.shop_customers()

@@ -1,8 +1,8 @@
 """Writers for the job's own tables: lists, reports and the send ledger.
 
-The ledger is a Parquet table partitioned by send day and batch.  Appending a
-batch uses dynamic partition overwrite, so a rerun for the same day replaces
-that batch's partition and leaves every other partition untouched.
+The ledger is a Parquet table partitioned by batch.  Appending a batch uses
+dynamic partition overwrite, so a rerun for the same day replaces all rows of
+that batch and leaves every other batch untouched.
 """
 
 from __future__ import annotations
@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.functions import columns as C
 from ebbtide.sources.tables import LEDGER_COLUMNS, SEND_LEDGER, read_ledger_table
 
-LEDGER_PARTITIONS = ["send_day", "batch_id"]
-_STORED_LEDGER = SEND_LEDGER.replace("batch_id string, ", "") + ", send_day string, batch_id string"
+# Partition columns come last in a stored table.
+_STORED_LEDGER = SEND_LEDGER.replace("batch_id string, ", "") + ", batch_id string"
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -24,34 +23,35 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_delimited(df: DataFrame, path: str, order: list | None = None) -> None:
-    """One delimited text file with a header, rows in ``order``.  Meant for
-    hand-offs such as the daily upload list, whose consumer wants one file."""
-    out = df.orderBy(*order) if order else df
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-
-
-def send_day(send_date_text: F.Column) -> F.Column:
-    """Storage day of a ledger row: its parsed send date, or ``undated``."""
-    return F.coalesce(F.date_format(C.lenient_date(send_date_text), "yyyy-MM-dd"), F.lit("undated"))
-
-
-def _stored(ledger_rows: DataFrame) -> DataFrame:
-    return ledger_rows.select(*LEDGER_COLUMNS).withColumn("send_day", send_day(F.col("send_date")))
+def write_delimited(df: DataFrame, path: str, columns: list[str], order: list[str]) -> None:
+    """One delimited text file of ``columns`` with a header, rows in ``order``.
+    Meant for hand-offs such as the daily upload list, whose consumer wants
+    one file."""
+    ordered = df.select(*dict.fromkeys([*columns, *order])).repartition(1).sortWithinPartitions(*order)
+    ordered.select(*columns).write.mode("overwrite").option("header", True).csv(path)
 
 
 def import_ledger(history: DataFrame, path: str) -> None:
     """Create the ledger table at ``path`` from existing send history."""
-    _stored(history).write.mode("overwrite").partitionBy(*LEDGER_PARTITIONS).parquet(path)
+    rows = history.select(*LEDGER_COLUMNS).hint("rebalance", "batch_id")
+    rows.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+
 
+def append_batch(batch: DataFrame, batch_id: str, path: str) -> None:
+    """Record ``batch`` in the ledger under ``batch_id``, in place of all rows
+    that the ledger has of that batch, whatever their dates.
 
-def append_batch(batch: DataFrame, path: str) -> None:
-    """Add one batch to the ledger, replacing any earlier copy of it."""
+    Only partitions that are written get replaced, so an empty row (without
+    ``seq``, which every send has) goes along: it also replaces the batch when
+    nobody is left to message.  ``read_ledger`` leaves it out."""
+    empty = batch.sparkSession.createDataFrame([(batch_id,)], "batch_id string")
     (
-        _stored(batch)
+        batch.select(*LEDGER_COLUMNS)
+        .where(F.col("batch_id") == batch_id)
+        .unionByName(empty, allowMissingColumns=True)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*LEDGER_PARTITIONS)
+        .partitionBy("batch_id")
         .parquet(path)
     )
 
@@ -60,7 +60,7 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger table in the raw ledger layout (empty if it does not exist)."""
     if not path_exists(spark, path):
         return read_ledger_table(spark, path)
-    return spark.read.schema(_STORED_LEDGER).parquet(path).select(*LEDGER_COLUMNS)
+    return spark.read.schema(_STORED_LEDGER).parquet(path).where("seq IS NOT NULL").select(*LEDGER_COLUMNS)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -61,13 +61,39 @@ def deduplicated_hits(hits: DataFrame) -> DataFrame:
     return timed.withWatermark("_event_time", LATENESS).dropDuplicatesWithinWatermark(["event_id"]).drop("_event_time")
 
 
-def event_dedup_stream(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
-    """Write the deduplicated hit table from the hit stream; return it."""
-    folder = new_run_folder(spark, "event-dedup")
+STORED_HITS = SITE_EVENTS + ", batch bigint, event_date date"
+
+
+def store_new_hits(hits: DataFrame, batch: int, path: str) -> None:
+    """Write the hits of a micro-batch whose event id isn't stored yet.
+
+    Copies of a hit share its event time, so only stored hits of the same days
+    are looked through, however late a hit comes.  A batch that is run again
+    after a failure replaces what it had written."""
+    spark = hits.sparkSession
+    new = hits.dropDuplicates(["event_id"]).withColumn("event_date", F.to_date("event_ts"))
+    if batch:
+        days = [r["event_date"] for r in new.select("event_date").distinct().collect()]
+        stored = spark.read.schema(STORED_HITS).parquet(path)
+        stored = stored.where((F.col("batch") < batch) & F.col("event_date").isin(days))
+        new = new.join(stored.select("event_id"), "event_id", "left_anti")
+    new.write.mode("overwrite").partitionBy("event_date").parquet(f"{path}/batch={batch}")
+
+
+def event_dedup_stream(
+    spark: SparkSession, source_dir: str, config: RunConfig | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Write every hit of the hit stream once; return the stored table.
+
+    With a workspace in ``config`` the table and the stream's progress stay
+    there, and the next run reads only files that are new."""
+    workspace = config.workspace if config else None
+    folder = f"{workspace}/event-dedup" if workspace else new_run_folder(spark, "event-dedup")
     out = f"{folder}/hits"
-    writer = deduplicated_hits(hit_stream(spark, source_dir)).writeStream.format("parquet").option("path", out)
-    _run_available(writer, f"{folder}/checkpoint")
-    return spark.read.schema(SITE_EVENTS).parquet(out)
+    hits = hit_stream(spark, source_dir, max_files)
+    _run_available(hits.writeStream.foreachBatch(lambda df, n: store_new_hits(df, n, out)), f"{folder}/checkpoint")
+    stored = spark.read.schema(STORED_HITS).parquet(out)
+    return stored.select(*[c.split()[0] for c in SITE_EVENTS.split(", ")])
 
 
 # --- rolling three-day activity ------------------------------------------------

@@ -55,13 +55,29 @@ def normalise(rows, columns) -> Counter:
     return Counter(tuple(_norm(r[c] if isinstance(r, dict) else r[i]) for i, c in enumerate(columns)) for r in rows)
 
 
+def without_close_rows(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Drop pairs of rows that differ only by the rounding of doubles."""
+    exact = lambda row: tuple(None if isinstance(v, float) else v for v in row)
+    by_rest: dict[tuple, list[tuple]] = {}
+    for row in extra.elements():
+        by_rest.setdefault(exact(row), []).append(row)
+    left = Counter()
+    for row in missing.elements():
+        rest = by_rest.get(exact(row), [])
+        close = [r for r in rest if all(v == w or math.isclose(v, w, rel_tol=1e-9, abs_tol=1.1e-6) for v, w in zip(row, r, strict=True) if isinstance(v, float))]
+        if close:
+            rest.remove(close[0])
+        else:
+            left[row] += 1
+    return left, Counter(r for rest in by_rest.values() for r in rest)
+
+
 def assert_same_rows(spark_df, folder: str, sql: str) -> int:
     cols, expected = duckdb_rows(folder, sql)
     got = [row.asDict() for row in spark_df.select(*cols).collect()]
     want = normalise(expected, cols)
     have = normalise(got, cols)
-    missing = want - have
-    extra = have - want
+    missing, extra = without_close_rows(want - have, have - want)
     assert not missing and not extra, (
         f"columns {cols}\nmissing {len(missing)} e.g. {list(missing.items())[:3]}\n"
         f"extra {len(extra)} e.g. {list(extra.items())[:3]}"
