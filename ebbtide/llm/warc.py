@@ -7,6 +7,7 @@ runs of all files are merged into one ordered history of captures.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterable, Iterator
 
@@ -23,6 +24,7 @@ LEAST_REVISIT_BYTES = 100
 FILE_BYTES = 16 << 20
 ROWS_PER_MERGE = 50_000
 CRLF = "\r\n"
+GZIP_MARK = b"\x1f\x8b"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -34,12 +36,13 @@ def url_key(url: Column) -> Column:
     return F.concat(F.array_join(F.reverse(labels), ","), F.lit(")"), F.regexp_extract(rest, r"^[^/?]*(.*)$", 1))
 
 
-def captures(pages: DataFrame) -> DataFrame:
-    """Pages with ``digest`` and ``payload_bytes`` of their payload, and
+def payloads(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``digest`` and ``payload_bytes`` of every payload, and
     ``refers_to``: the smallest page id with an equal payload, for all other
     pages whose payload has at least ``LEAST_REVISIT_BYTES``."""
     payload = F.coalesce("html", F.lit(""))
-    hashed = pages.select("*", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).cast("long").alias("payload_bytes"))
+    size = F.octet_length(payload).cast("long").alias("payload_bytes")
+    hashed = pages.select("page_id", F.sha2(payload, 256).alias("digest"), size)
     long_enough = hashed.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES)
     first = long_enough.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
     first = first.where("n > 1").select(F.col("digest").alias("d"), "first")
@@ -75,13 +78,16 @@ def warc_record(captured: str) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00:00Z") -> None:
-    """Write ``pages`` (``page_id`` unique, ``url``, ``html``) as WARC files
-    of about ``FILE_BYTES`` in the new folder ``path``, which may be in any
-    file system that Spark writes.  ``captured`` is the capture time."""
-    found = captures(pages).where("page_id IS NOT NULL")
-    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    records = found.repartition(row_blocks(size, FILE_BYTES), "page_id").select(warc_record(captured))
-    records.write.option("lineSep", CRLF * 2).text(path)
+    """Write ``pages`` (``page_id`` unique, ``url``, ``html``) as compressed
+    WARC files, each of about ``FILE_BYTES`` before compression, in the new
+    folder ``path``, which may be in any file system that Spark writes.
+    ``captured`` is the capture time.  Pages are shuffled once, by id, both
+    for the files and to learn what they repeat."""
+    stored = pages.where("page_id IS NOT NULL").select("page_id", "url", "html")
+    size = stored.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    dealt = stored.repartition(row_blocks(size, FILE_BYTES), "page_id")
+    records = dealt.join(payloads(stored), "page_id").select(warc_record(captured))
+    records.write.option("lineSep", CRLF * 2).option("compression", "gzip").text(path)
 
 
 def read_records(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
@@ -112,7 +118,7 @@ def archive_index(spark: SparkSession, path: str) -> DataFrame:
         for files in batches:
             for run, data in zip(files["path"], files["content"], strict=True):
                 rows = []
-                for headers, content in read_records(data):
+                for headers, content in read_records(gzip.decompress(data) if data[:2] == GZIP_MARK else data):
                     digest = headers["warc-payload-digest"].removeprefix("sha256:")
                     if headers["warc-type"] == "response" and hashlib.sha256(content).hexdigest() != digest:
                         raise ValueError(f"damaged payload of {headers['warc-record-id']} in {run}")
