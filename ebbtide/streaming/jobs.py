@@ -1,20 +1,16 @@
 """Structured Streaming jobs over the analytics hit stream and the order stream.
 
-All three run with an ``availableNow`` trigger (process what has arrived,
-then stop) and keep their progress in a checkpoint folder, so a restart picks
-up where the last run stopped.  Results are kept exactly once:
-
-* ``event_dedup_stream`` drops repeated event ids with bounded state
-  (``dropDuplicatesWithinWatermark``) and writes to the file sink, whose
-  commit log makes a replayed micro-batch invisible twice;
-* ``streaming_activity_rollup`` and ``streaming_attribution`` maintain their
-  results in ``foreachBatch``: every micro-batch writes only to folders named
-  by its batch id, with overwrite, and reads only state of earlier batch
-  ids, so replaying a batch after a failure rewrites the same folders.
+All three run with an ``availableNow`` trigger: they process what has arrived,
+then stop.  With a workspace in the ``RunConfig``, tables and progress stay
+there and the next run goes on from them.  Every micro-batch writes only to
+folders named by its number, with overwrite, and reads only what earlier ones
+stored, so a batch that is run again after a failure changes nothing.
 """
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +24,12 @@ from ebbtide.session import new_run_folder
 from ebbtide.sources import sinks
 from ebbtide.sources.tables import SHOP_ORDERS, SITE_EVENTS
 
-LATENESS = "10 days"
+
+def stream_folder(spark: SparkSession, config: RunConfig | None, name: str) -> str:
+    """Where a stream keeps its tables and progress: in the workspace, for the
+    next run to go on from, or in a new folder when there is none."""
+    workspace = config.workspace if config else None
+    return f"{workspace}/{name}" if workspace else new_run_folder(spark, name)
 
 
 def _run_available(writer, checkpoint: str) -> None:
@@ -52,15 +53,6 @@ def hit_stream(spark: SparkSession, source_dir: str, max_files: int | None = Non
     return reader.parquet(table_glob(spark, source_dir, "site_events"))
 
 
-def deduplicated_hits(hits: DataFrame) -> DataFrame:
-    """Stream of hits with repeated event ids removed.  Copies of a hit are
-    identical, so the first arrival is kept; state for an id is dropped once
-    the event-time watermark passes it by the accepted lateness.  Watermarks
-    need a zoned timestamp, so a zoned copy of the event time carries it."""
-    timed = hits.withColumn("_event_time", F.col("event_ts").cast("timestamp"))
-    return timed.withWatermark("_event_time", LATENESS).dropDuplicatesWithinWatermark(["event_id"]).drop("_event_time")
-
-
 STORED_HITS = SITE_EVENTS + ", batch bigint, event_date date"
 
 
@@ -87,8 +79,7 @@ def event_dedup_stream(
 
     With a workspace in ``config`` the table and the stream's progress stay
     there, and the next run reads only files that are new."""
-    workspace = config.workspace if config else None
-    folder = f"{workspace}/event-dedup" if workspace else new_run_folder(spark, "event-dedup")
+    folder = stream_folder(spark, config, "event-dedup")
     out = f"{folder}/hits"
     hits = hit_stream(spark, source_dir, max_files)
     _run_available(hits.writeStream.foreachBatch(lambda df, n: store_new_hits(df, n, out)), f"{folder}/checkpoint")
@@ -144,32 +135,34 @@ def _latest_per_key(versions: DataFrame, key: str) -> DataFrame:
     return versions.join(newest, [key, "batch"], "left_semi")
 
 
-def streaming_activity_rollup(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+def streaming_activity_rollup(
+    spark: SparkSession, source_dir: str, config: RunConfig | None = None, max_files: int | None = None
+) -> DataFrame:
     """Keep per-user rolling three-day activity current as hits arrive.
 
-    Each micro-batch of new (deduplicated) hits is stored, and the windows
-    its event days fall in are recomputed from all stored hits and written
-    as a new version of those windows.  A late hit therefore updates every
-    window it belongs to.  The result is the newest version of each window.
+    Each micro-batch stores its new hits and recomputes the windows that their
+    days fall in, reading only the stored days of those windows.  A late hit
+    therefore updates every window it belongs to.  The result is the newest
+    version of each window.
     """
     policy = (config or RunConfig()).policy
-    folder = new_run_folder(spark, "activity-stream")
+    folder = stream_folder(spark, config, "activity-stream")
     hits_dir, rollup_dir = f"{folder}/hits", f"{folder}/rollup"
+    span = [timedelta(days=n) for n in range(policy.lookback_days)]
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{hits_dir}/batch={batch_id}")
-        stored = spark.read.schema(SITE_EVENTS + ", batch long").parquet(hits_dir).where(F.col("batch") <= batch_id)
-        touched = (
-            batch.select(F.to_date("event_ts").alias("d"))
-            .distinct()
-            .select(F.explode(F.sequence("d", F.date_add("d", policy.lookback_days - 1))).alias("window_end"))
-            .distinct()
-        )
-        rollup_for_windows(stored.drop("batch"), touched, policy).write.mode("overwrite").parquet(
-            f"{rollup_dir}/batch={batch_id}"
-        )
-
-    writer = deduplicated_hits(hit_stream(spark, source_dir)).writeStream.foreachBatch(absorb)
+        store_new_hits(batch, batch_id, hits_dir)
+        stored = spark.read.schema(STORED_HITS).parquet(hits_dir)
+        new_days = stored.where((F.col("batch") == batch_id) & F.col("event_date").isNotNull()).select("event_date")
+        ends = {row["event_date"] + n for row in new_days.distinct().collect() for n in span}
+        if not ends:
+            return
+        days = {end - n for end in ends for n in span}
+        hits = stored.where((F.col("batch") <= batch_id) & F.col("event_date").isin(days))
+        touched = spark.createDataFrame([(end,) for end in ends], "window_end date")
+        rollup_for_windows(hits, touched, policy).write.mode("overwrite").parquet(f"{rollup_dir}/batch={batch_id}")
+
+    writer = hit_stream(spark, source_dir, max_files).writeStream.foreachBatch(absorb)
     _run_available(writer, f"{folder}/checkpoint")
     if not sinks.path_exists(spark, rollup_dir):
         return spark.createDataFrame([], _ROLLUP_SCHEMA)
@@ -186,52 +179,64 @@ _ROLLUP_SCHEMA = (
 # --- attribution as orders arrive ----------------------------------------------
 
 
-def streaming_attribution(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
-    """Attribute orders to sends as orders arrive.
+_ORDER_SCHEMA = (
+    "order_id bigint, customer_name string, email string, amount decimal(18,2), email_key string, "
+    "name_key string, batch bigint, order_date date"
+)
+_CONVERSION_SCHEMA = (
+    "batch_id string, seq bigint, order_id bigint, send_date date, order_date date, days_to_convert int, "
+    "full_name string, email string, phone string, tier string, value_band string, "
+    "order_amount decimal(18,2), match_method string"
+)
+
 
-    Email matches are emitted as soon as their order arrives.  A send's name
-    fallback is decided once its window has closed (the latest order date
-    seen is past the window end, orders arriving in date order) or when the
-    stream has been fully read: if the send has no email match by then, its
-    name matches are emitted; either way the send is marked decided so it is
-    never decided twice and no row is withdrawn.
+def streaming_attribution(
+    spark: SparkSession,
+    source_dir: str,
+    config: RunConfig | None = None,
+    max_files: int | None = None,
+    ended: bool = True,
+) -> DataFrame:
+    """Attribute orders to sends as orders arrive, in order of their dates.
+
+    A send's rows, by email or else by name, are stored once its window has
+    closed: an order of a later date than the window's last day has arrived.
+    They never change afterwards.  With ``ended`` the result also has the rows
+    of the sends whose windows are still open, as if no more orders came; these
+    are not stored, so a later run with more orders can still decide them.
     """
     inputs = RunInputs(spark, source_dir, config)
     policy = inputs.policy
-    folder = new_run_folder(spark, "attribution-stream")
-    orders_dir, email_dir, name_dir, decided_dir = (
-        f"{folder}/{name}" for name in ("orders", "email", "name", "decided")
-    )
+    folder = stream_folder(spark, config, "attribution-stream")
+    orders_dir, latest_dir, conversions_dir = (f"{folder}/{name}" for name in ("orders", "latest", "conversions"))
     deduped = led.ledger_dedup(inputs.ledger)
     sends = led.dated_sends(deduped, led.batch_anchor_date(deduped)).persist()
     tests = inputs.test_accounts
-    order_schema = "order_id bigint, order_date date, customer_name string, email string, amount decimal(18,2), email_key string, name_key string"
-
-    def stored(path: str, schema: str, upto: int) -> DataFrame:
-        if not sinks.path_exists(spark, path):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema + ", batch long").parquet(path).where(F.col("batch") <= upto).drop("batch")
-
-    conv_schema = (
-        "batch_id string, seq bigint, order_id bigint, send_date date, order_date date, days_to_convert int, "
-        "full_name string, email string, phone string, tier string, value_band string, "
-        "order_amount decimal(18,2), match_method string"
-    )
-
-    def decide(upto: int, closed_before, tag: int) -> None:
-        """Decide name fallback for open sends whose window ended before
-        ``closed_before`` (None: all remaining sends).  Decisions of earlier
-        tags only are read, so a replayed batch redoes its own decisions."""
-        decided = stored(decided_dir, "batch_id string, seq bigint", tag - 1)
-        closing = sends.join(decided, ["batch_id", "seq"], "left_anti")
-        if closed_before is not None:
-            closing = closing.where(F.date_add("send_date", policy.attribution_days) < F.lit(closed_before))
-        email_hits = stored(email_dir, conv_schema, upto).select("batch_id", "seq").distinct()
-        fallback = closing.join(email_hits, ["batch_id", "seq"], "left_anti")
-        orders_so_far = stored(orders_dir, order_schema, upto)
-        names = att.interval_join(fallback, orders_so_far, "name_key", "name", policy)
-        names.write.mode("overwrite").parquet(f"{name_dir}/batch={tag}")
-        closing.select("batch_id", "seq").write.mode("overwrite").parquet(f"{decided_dir}/batch={tag}")
+    last_day = F.date_add("send_date", policy.attribution_days)
+
+    def latest_order(before_batch: int | None = None) -> date | None:
+        """Latest order date that had arrived before a micro-batch, or so far."""
+        if not sinks.path_exists(spark, latest_dir):
+            return None
+        seen = spark.read.schema("latest date, batch bigint").parquet(latest_dir)
+        if before_batch is not None:
+            seen = seen.where(F.col("batch") < before_batch)
+        return seen.agg(F.max("latest")).first()[0]
+
+    def attributed(open_since: date | None, closed_by: date | None, batch_id: int | None = None) -> DataFrame:
+        """Rows of the sends whose last day lies from ``open_since`` up to the
+        day before ``closed_by``, from the stored orders of their windows."""
+        orders = spark.read.schema(_ORDER_SCHEMA).parquet(orders_dir)
+        chosen = sends
+        if batch_id is not None:
+            orders = orders.where(F.col("batch") <= batch_id)
+        if open_since is not None:
+            chosen = chosen.where(last_day >= F.lit(open_since))
+            orders = orders.where(F.col("order_date") >= F.lit(open_since - timedelta(days=policy.attribution_days)))
+        if closed_by is not None:
+            chosen = chosen.where(last_day < F.lit(closed_by))
+            orders = orders.where(F.col("order_date") < F.lit(closed_by))
+        return att.attribution_with_fallback(chosen, orders, policy).select(*att.CONVERSION_COLUMNS)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         typed = att.eligible_orders(
@@ -242,21 +247,22 @@ def streaming_attribution(spark: SparkSession, source_dir: str, config: RunConfi
             ),
             tests,
         )
-        typed.write.mode("overwrite").parquet(f"{orders_dir}/batch={batch_id}")
-        fresh = spark.read.schema(order_schema).parquet(f"{orders_dir}/batch={batch_id}")
-        att.attribution_email(sends, fresh, policy).write.mode("overwrite").parquet(f"{email_dir}/batch={batch_id}")
-        latest = stored(orders_dir, order_schema, batch_id).agg(F.max("order_date")).first()[0]
-        if latest is not None:
-            decide(batch_id, latest, batch_id)
-
-    stream = spark.readStream.schema(SHOP_ORDERS).parquet(table_glob(spark, source_dir, "shop_orders"))
-    _run_available(stream.writeStream.foreachBatch(absorb), f"{folder}/checkpoint")
-    # End of the available stream: every remaining window is closed.
-    last = -1
-    if sinks.path_exists(spark, orders_dir):
-        last = spark.read.schema(order_schema + ", batch long").parquet(orders_dir).agg(F.max("batch")).first()[0]
-    decide(last, None, last + 1_000_000)
+        typed.write.mode("overwrite").partitionBy("order_date").parquet(f"{orders_dir}/batch={batch_id}")
+        arrived = spark.read.schema(_ORDER_SCHEMA).parquet(orders_dir).where(F.col("batch") == batch_id)
+        arrived.agg(F.max("order_date").alias("latest")).write.mode("overwrite").parquet(f"{latest_dir}/batch={batch_id}")
+        before, now = latest_order(batch_id), latest_order(batch_id + 1)
+        if now is not None and now != before:
+            attributed(before, now, batch_id).write.mode("overwrite").parquet(f"{conversions_dir}/batch={batch_id}")
+
+    stream = spark.readStream.schema(SHOP_ORDERS)
+    if max_files:
+        stream = stream.option("maxFilesPerTrigger", max_files)
+    orders = stream.parquet(table_glob(spark, source_dir, "shop_orders"))
+    _run_available(orders.writeStream.foreachBatch(absorb), f"{folder}/checkpoint")
     sends.unpersist()
-    email = stored(email_dir, conv_schema, last)
-    name = stored(name_dir, conv_schema, last + 1_000_000)
-    return email.unionByName(name).select(*att.CONVERSION_COLUMNS)
+    rows = spark.createDataFrame([], _CONVERSION_SCHEMA)
+    if sinks.path_exists(spark, conversions_dir):
+        rows = spark.read.schema(_CONVERSION_SCHEMA).parquet(conversions_dir).select(*att.CONVERSION_COLUMNS)
+    if ended and sinks.path_exists(spark, orders_dir):
+        rows = rows.unionByName(attributed(latest_order(), None))
+    return rows

@@ -4,10 +4,14 @@ counterparts, on the smallest sample."""
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import tempfile
 from dataclasses import replace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ebbtide.config import RunConfig
 from ebbtide.functions import columns as C
@@ -47,8 +51,6 @@ def test_daily_cycle_is_idempotent(spark, sf0001):
 
 
 def test_cycle_stops_before_writing_without_orders(spark, sf0001, tmp_path):
-    import shutil
-
     source = tmp_path / "tables"
     source.mkdir()
     for name in ("activity_export", "shop_customers", "new_members", "optout_rows", "send_ledger", "test_accounts"):
@@ -98,3 +100,40 @@ def test_streaming_rollup_matches_batch_rollup_for_a_day(spark, sf0001):
     inputs = RunInputs(spark, sf0001)
     batch = rows(act.activity_rollup(inputs.site_events, day), cols)
     assert streamed == batch and len(batch) > 0
+
+
+def in_parts(spark, source, target, table, order, parts):
+    """Write ``table`` part by part into ``target``, rows by ``order``; yields after each."""
+    whole = spark.read.parquet(f"{source}/{table}.parquet").toPandas().sort_values(order, kind="stable")
+    schema = spark.read.parquet(f"{source}/{table}.parquet").schema
+    folder = target / f"{table}.parquet"
+    folder.mkdir()
+    size = -(-len(whole) // parts)
+    for n in range(parts):
+        pq.write_table(pa.Table.from_pandas(whole[n * size : (n + 1) * size], to_arrow_schema(schema)), folder / f"part-{n}.parquet")
+        yield n
+
+
+def test_rollup_stream_goes_on_after_a_stop(spark, sf0001, tmp_path):
+    config = fresh_config()
+    for _ in in_parts(spark, sf0001, tmp_path, "site_events", "received_ts", 3):
+        out = streams.streaming_activity_rollup(spark, str(tmp_path), config)
+    assert rows(out) == rows(streams.streaming_activity_rollup(spark, sf0001))
+    again = streams.streaming_activity_rollup(spark, str(tmp_path), config)
+    assert rows(again) == rows(out)
+
+
+def test_attribution_stream_stores_closed_windows_once(spark, sf0001, tmp_path):
+    for name in ("send_ledger", "test_accounts"):
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    config = fresh_config()
+    earlier = set()
+    for _ in in_parts(spark, sf0001, tmp_path, "shop_orders", "order_date", 3):
+        closed = rows(streams.streaming_attribution(spark, str(tmp_path), config, ended=False))
+        assert earlier <= set(closed)
+        earlier = set(closed)
+        # Asking for the open windows too must not decide them.
+        streams.streaming_attribution(spark, str(tmp_path), config)
+    whole = rows(measurement.attribution_with_fallback_job(spark, sf0001))
+    assert rows(streams.streaming_attribution(spark, str(tmp_path), config)) == whole
+    assert 0 < len(earlier) <= len(whole)
