@@ -54,10 +54,24 @@ def possible_pairs(left: np.ndarray, right: np.ndarray, least: float) -> tuple[n
     return np.nonzero(product + bound >= least)
 
 
+def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids that the links a-b name, and the smallest id each reaches."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(ids))
+    while len(a):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        a, b, low, high = (x[low < high] for x in (a, b, low, high))
+        np.minimum.at(root, high, low)
+        while (root[root] < root).any():
+            root = root[root]
+    return ids, ids[root]
+
+
 def _compare_tiles(least: float):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        """Of each vector in two tiles: the copies it links with, and one edge
-        to the smallest id linked."""
+        """Of each vector in two tiles: the copies it links with, and the
+        smallest id it reaches by links inside the tiles."""
         one = rows["tile"].to_numpy() == rows["first"].iloc[0]
         same = rows["first"].iloc[0] == rows["second"].iloc[0]
         left, right = rows[one], rows if same else rows[~one]
@@ -82,7 +96,9 @@ def _compare_tiles(least: float):
             if not same:
                 found.append(pd.DataFrame({"id": b, "linked": a, "copies": own["copies"].to_numpy()[i]}))
         links = pd.concat(found) if found else pd.DataFrame({"id": [], "linked": [], "copies": []})
-        return links.groupby("id", as_index=False).agg(linked=("linked", "min"), copies=("copies", "sum")).astype("int64")
+        copies = links.groupby("id")["copies"].sum()
+        ids, smallest = smallest_reachable(links["id"].to_numpy("int64"), links["linked"].to_numpy("int64"))
+        return pd.DataFrame({"id": ids, "linked": smallest, "copies": copies.reindex(ids).to_numpy("int64")})
 
     return compare
 

@@ -49,6 +49,14 @@ def test_near_duplicate_vectors_equal_brute_force(spark, rows):
     }
 
 
+def test_chain_of_links_is_one_group(spark):
+    """Made-up vectors ten degrees apart: only 3-2, 2-4 and 4-1 are links."""
+    turns = {3: 0, 2: 10, 4: 20, 1: 30}
+    rows = [(i, [float(np.cos(np.radians(t))), float(np.sin(np.radians(t)))], 0) for i, t in turns.items()]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {1: (1, 1), 2: (2, 1), 3: (1, 1), 4: (2, 1)}
+
+
 def test_rounding_bound_loses_no_pair():
     rng = np.random.default_rng(1)
     u = rng.normal(size=(300, 8))
