@@ -2,8 +2,10 @@
 
 Each text is a set of word shingles with a MinHash signature.  Several orders
 of the signature's hashes give several sorted forests; texts that share a long
-enough prefix in one of them are neighbours and are compared on their full
-sets.  How long a prefix must be adapts to how crowded its region is.
+long enough prefix in one of them are neighbours and are compared on their full
+sets.  How long a prefix must be adapts to how crowded its region is.  Texts of
+crowded regions that are still in different groups then meet by their rarest
+shingles, which misses no similar pair.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ DEPTHS = (5, 10, 20, 40)
 #: In a region of up to so many texts all are compared; a larger one is also
 #: divided at the next depth.
 CROWDED = 32
+#: Texts of a common shingle that one task pairs with all others that have it.
+BLOCK_TEXTS = 1024
 
 _rng = np.random.default_rng(20240229)
 _odd = lambda *shape: _rng.integers(0, 1 << 63, shape, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -96,9 +100,10 @@ def _described(shingle_words: int):
     return describe
 
 
-def neighbours(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+def neighbours(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> tuple[DataFrame, DataFrame]:
     """Distinct pairs ``a`` < ``b`` of ids that share a region of the forest
-    and may be similar.
+    and may be similar; and ``id`` and ``region`` of the texts in crowded
+    regions of the shortest prefix, where not all pairs are compared.
 
     ``texts`` has ``id``, ``n_shingles``, ``sketch`` and ``prefixes`` (for one
     depth after the other, a key in each order).  Only a count per region is
@@ -130,9 +135,90 @@ def neighbours(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
         )
         pairs = likely if pairs is None else pairs.unionByName(likely)
         inside = crowded.select("id", "tree")
+        if level == 0:
+            crowds = crowded.select("id", "region")
         if inside.isEmpty():
             break
-    return pairs.distinct()
+    return pairs.distinct(), crowds
+
+
+def in_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """``texts`` with the ``group`` of each ``id``, its own id if it has none."""
+    return texts.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
+
+
+def unsettled_texts(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    """Ids in crowded regions whose texts are not all in one group."""
+    spread = in_groups(crowds, groups).groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    return crowds.join(spread.where("low < high").select("region"), "region", "left_semi").select("id").distinct()
+
+
+def rarest_shingles(texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """Of each text the shingles of which a similar text must have one.
+
+    With the shingles of all texts in one order, the rarest first, the first
+    one that two similar texts share is at a ``place`` (from 0) that leaves
+    ``percent`` of the set.  ``texts`` has ``id`` and ``text``; shingles that
+    only one text has are counted in the places but not returned."""
+
+    @text_udf("array<long>")
+    def shingles(column: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(t, shingle_words).astype(np.int64) for t in column], dtype=object)
+
+    sets = texts.select("id", shingles("text").alias("all"))
+    rows = written(sets.select("id", F.size("all").alias("size"), F.explode("all").alias("shingle")), "shingle-rows")
+    common = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ordered = (
+        rows.join(common, "shingle")
+        .groupBy("id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+        .withColumn("alone", F.col("size") - F.size("common"))
+    )
+    # As many places as leave ``percent`` of the set, rounded down, and one more.
+    places = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
+    first = F.slice("common", F.lit(1), F.greatest(places - F.col("alone"), F.lit(0)))
+    return ordered.select("id", "size", "alone", F.posexplode(first).alias("at", "s")).select(
+        "id", "size", (F.col("alone") + F.col("at")).alias("place"), F.col("s.shingle").alias("shingle")
+    )
+
+
+def pairs_apart(texts: DataFrame, groups: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of ids in different groups, with every
+    similar one among them.
+
+    A shingle whose texts are all in one group has no such pair.  Of another,
+    the texts outside its largest group are dealt into blocks, and each block
+    meets all texts of the shingle in a task of its own."""
+    rows = written(in_groups(rarest_shingles(texts, percent, shingle_words), groups), "rarest-shingles")
+    spread = (
+        rows.groupBy("shingle", "group")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("shingle")
+        .agg(F.max(F.struct("n", "group")).alias("largest"), F.sum("n").alias("n"))
+        .where("n > largest.n")
+        .select(
+            "shingle",
+            F.col("largest.group").alias("largest"),
+            F.ceil((F.col("n") - F.col("largest.n")) / BLOCK_TEXTS).cast("int").alias("blocks"),
+        )
+    )
+    rows = rows.join(spread, "shingle")
+    text = F.struct("id", "size", "place", "group").alias
+    outside = rows.where("group <> largest").select(
+        "shingle", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), text("a")
+    )
+    everyone = rows.select(
+        "shingle", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), text("b"), "largest"
+    )
+    # What is left of both sets from the first shared shingle on bounds what they share.
+    most = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    return (
+        outside.join(everyone, ["shingle", "block"])
+        .where("a.group <> b.group AND (b.group = largest OR a.id < b.id)")
+        .where((100 + percent) * most >= percent * (F.col("a.size") + F.col("b.size")))
+        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+        .distinct()
+    )
 
 
 def may_be_similar(a: Column, b: Column, percent: int) -> Column:
@@ -181,7 +267,8 @@ def near_duplicate_groups(
 
     Texts with equal sets are one text from the start, however many there
     are.  Each text is first confirmed against one neighbour, the smallest;
-    other neighbours are compared only where that left two groups apart.
+    other neighbours are compared only where that left two groups apart, and
+    last the texts of crowded regions that are in different groups.
     """
     described = written(
         docs.select("doc_id", _described(shingle_words)("text").alias("d")).select("doc_id", "d.*"), "shingles"
@@ -194,7 +281,8 @@ def near_duplicate_groups(
         .drop("set_key"),
         "distinct-texts",
     )
-    near = written(neighbours(texts, percent), "near")
+    near, crowds = neighbours(texts, percent)
+    near = written(near, "near")
 
     named = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     bodies = docs.select(F.col("doc_id").alias("id"), "text").join(named, "id", "left_semi")
@@ -213,7 +301,17 @@ def near_duplicate_groups(
     )
     more = written(confirmed_pairs(apart, bodies, percent, shingle_words), "confirmed")
     if not more.isEmpty():
-        groups = connected_groups(links.unionByName(more))
+        links = links.unionByName(more)
+        groups = connected_groups(links)
+
+    unsettled = written(unsettled_texts(crowds, groups), "unsettled")
+    if not unsettled.isEmpty():
+        crowd = docs.select(F.col("doc_id").alias("id"), "text").join(unsettled, "id", "left_semi")
+        crowd = written(crowd, "crowded-texts")
+        found = written(pairs_apart(crowd, groups, percent, shingle_words), "apart")
+        more = written(confirmed_pairs(found, crowd, percent, shingle_words), "confirmed")
+        if not more.isEmpty():
+            groups = connected_groups(links.unionByName(more))
 
     of_class = classes.join(groups, "id", "left").select("set_key", F.coalesce("component_id", "id").alias("component_id"))
     return (

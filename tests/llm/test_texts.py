@@ -71,6 +71,23 @@ def test_near_duplicates_equal_brute_force(spark, copies):
     assert stay == {i for i, g in expected.items() if i == g}
 
 
+def test_no_pair_is_lost_among_texts_of_one_template(spark):
+    """Made-up letters: a long common passage, own words, and some true pairs
+    just above the threshold."""
+    rng = random.Random(5)
+    passage, texts = words(rng, 160, "abcdefghijklmnop"), []
+    for k in range(500):
+        own = [f"own{k}x{i}" for i in range(40)]
+        texts.append(" ".join(passage + own))
+        if k % 10 == 0:
+            texts.append(" ".join(passage + own[:20] + [f"new{k}x{i}" for i in range(20)]))
+    rng.shuffle(texts)
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    expected = brute_force_groups(dict(enumerate(texts)))
+    assert sum(i != g for i, g in expected.items()) == 50
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(docs).collect()} == expected
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicate_groups(none).count() == 0
