@@ -20,8 +20,10 @@ def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one of smallest id."""
-    return near_text.without_near_duplicates(docs)
+    """One document of each group of near-duplicates, the one of smallest id.
+
+    Shingles of five words keep short documents that differ in a word."""
+    return near_text.without_near_duplicates(docs, shingle_words=5)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ebbtide.llm.language import UNKNOWN, fit_languages, identify_languages
 from ebbtide.llm.mixing import mix_sources, mixed_documents, source_targets
 from ebbtide.llm.near_text import near_duplicate_groups, without_near_duplicates
@@ -88,6 +89,15 @@ def test_no_pair_is_lost_among_texts_of_one_template(spark):
     assert {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(docs).collect()} == expected
 
 
+def test_corpus_keeps_short_texts_that_differ_in_a_word(spark):
+    """Made-up texts of 30 words, and of 200 where one changed word is little."""
+    short, long = ([f"w{k}" for k in range(start, end)] for start, end in ((0, 30), (100, 300)))
+    changed = lambda own: " ".join([*own[:15], "other", *own[16:]])
+    texts = [" ".join(short), changed(short), " ".join(long), changed(long)]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    assert {r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()} == {0, 1, 2}
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicate_groups(none).count() == 0
