@@ -6,8 +6,9 @@ it, times that of the word in its class.
 
 A word that makes up at least ``LEAST_SHARE`` of the corpus is clustered by
 itself; there can't be more than ``1 / LEAST_SHARE`` of them, so their classes
-fit every task.  Rarer words are clustered by their endings, and only their
-counts are looked up in a table of all words.
+fit every task.  Rarer words are clustered by their endings.  The counts of
+those that make up ``LISTED_SHARE`` are at hand too; of all others they are
+looked up in a table of all words.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm.tables import read_table, text_udf, written
 
-LEAST_SHARE = 1e-5
+LEAST_SHARE, LISTED_SHARE = 1e-5, 2e-6
 #: Groups of rare words, by a hash of their last bytes.
 ENDINGS, ENDING_BYTES = 1024, 3
 CLASSES = 64
 #: Rounds of exchange, in which many words change their class at once.
 ROUNDS = 12
-#: Distinct words, and pairs of words, that a task counts before it passes them on.
+#: Distinct words, and pairs of words, that a task gathers before it passes on their counts.
 WORDS_AT_ONCE, PAIRS_AT_ONCE = 500_000, 4_000_000
 #: Uses that a class's overall frequency counts for after any other class.
 PRIOR_USES = 20
@@ -72,38 +73,7 @@ class Units:
 
     def of(self, words: list[bytes]) -> np.ndarray:
         found = self.numbers.get
-        return np.array(
-            [k if (k := found(w)) is not None else zlib.crc32(w[-ENDING_BYTES:]) % ENDINGS for w in words], np.int64
-        )
-
-
-class Tally:
-    """Sums of weights by whole-number key, for more keys than are held at once."""
-
-    def __init__(self):
-        self.keys = self.sums = np.zeros(0, np.int64)
-        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
-        self.held = 0
-
-    def add(self, keys: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Count ``keys``; gives back what is held when it becomes too much."""
-        self.waiting.append((keys, weights))
-        self.held += len(keys)
-        if self.held > PAIRS_AT_ONCE:
-            self._merge()
-            if len(self.keys) > PAIRS_AT_ONCE // 2:
-                yield from self.rest()
-
-    def _merge(self) -> None:
-        keys, weights = (np.concatenate(x) for x in zip((self.keys, self.sums), *self.waiting, strict=True))
-        self.keys, at = np.unique(keys, return_inverse=True)
-        self.sums = np.bincount(at, weights, len(self.keys)).astype(np.int64)
-        self.waiting, self.held = [], 0
-
-    def rest(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        self._merge()
-        yield self.keys, self.sums
-        self.keys = self.sums = self.keys[:0]
+        return np.array([found(w) or zlib.crc32(w[-ENDING_BYTES:]) % ENDINGS for w in words], np.int64)
 
 
 def neighbour_counts(texts: DataFrame, units: Units) -> DataFrame:
@@ -112,13 +82,22 @@ def neighbour_counts(texts: DataFrame, units: Units) -> DataFrame:
     size = len(units)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tally = Tally()
-        rows = lambda found: (pd.DataFrame({"a": keys // size, "b": keys % size, "n": n}) for keys, n in found)
+        waiting, held = [np.zeros(0, np.int64)], 0
+
+        def counted() -> pd.DataFrame:
+            keys, n = np.unique(np.concatenate(waiting), return_counts=True)
+            return pd.DataFrame({"a": keys // size, "b": keys % size, "n": n})
+
         for batch in batches:
             for text in batch["text"]:
                 found = units.of(words_of(text))
-                yield from rows(tally.add(np.roll(found, 1) * size + found, np.ones(len(found), np.int64)))
-        yield from rows(tally.rest())
+                waiting.append(np.roll(found, 1) * size + found)
+                held += len(found)
+                if held > PAIRS_AT_ONCE:
+                    yield counted()
+                    waiting, held = [], 0
+        if waiting:
+            yield counted()
 
     partial = texts.select("text").mapInPandas(count, "a int, b int, n long")
     return partial.groupBy("a", "b").agg(F.sum("n").alias("n"))
@@ -137,20 +116,15 @@ def class_neighbours(pairs: DataFrame, now: np.ndarray, classes: int) -> DataFra
     places = 3 * classes
 
     def by_class(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tally = Tally()
-
-        def rows(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
-            for keys, n in found:
-                unit, place = np.divmod(keys, places)
-                yield pd.DataFrame({"unit": unit, "own": now[unit], "place": place, "n": n})
-
+        table = np.zeros(len(now) * places, np.int64)
         for batch in batches:
-            a, b, n = (batch[c].to_numpy() for c in ("a", "b", "n"))
-            same = a == b
-            front = (a.astype(np.int64) * 3 + np.where(same, ITSELF, AFTER)) * classes + now[b]
-            behind = (b[~same].astype(np.int64) * 3 + BEFORE) * classes + now[a[~same]]
-            yield from rows(tally.add(np.concatenate([front, behind]), np.concatenate([n, n[~same]])))
-        yield from rows(tally.rest())
+            a, b, n = (batch[c].to_numpy(np.int64) for c in ("a", "b", "n"))
+            other = a != b
+            np.add.at(table, (a * 3 + np.where(other, AFTER, ITSELF)) * classes + now[b], n)
+            np.add.at(table, (b[other] * 3 + BEFORE) * classes + now[a[other]], n[other])
+        keys = np.flatnonzero(table)
+        unit, place = np.divmod(keys, places)
+        yield pd.DataFrame({"unit": unit, "own": now[unit], "place": place, "n": table[keys]})
 
     partial = pairs.mapInPandas(by_class, "unit int, own int, place int, n long")
     counts = partial.groupBy("unit", "own", "place").agg((F.sum("n") * places + F.col("place")).alias("n"))
@@ -239,15 +213,24 @@ def exchanged_classes(pairs: DataFrame, uses: np.ndarray, classes: int, rounds:
 
 
 class ClassModel:
-    """Logarithms to base 10 of all probabilities but the counts of rare words.
+    """Logarithms to base 10 of all probabilities but the counts of the rarest
+    words.
 
     ``uses`` and ``kinds`` count the words of each unit and the different ones
-    among them.  A class after another is smoothed by how frequent it is, a
+    among them; ``listed`` has the uses of rare words.  A class after another is smoothed by how frequent it is, a
     rare word in its group by one use more for each word and for one unseen
     word."""
 
-    def __init__(self, units: Units, uses: np.ndarray, kinds: np.ndarray, classes: np.ndarray, follows: np.ndarray):
-        self.units, self.classes = units, classes
+    def __init__(
+        self,
+        units: Units,
+        listed: dict[bytes, int],
+        uses: np.ndarray,
+        kinds: np.ndarray,
+        classes: np.ndarray,
+        follows: np.ndarray,
+    ):
+        self.units, self.listed, self.classes = units, listed, classes
         self.tokens, self.vocabulary = int(uses.sum()), int(kinds.sum())
         rare = np.arange(len(uses)) < ENDINGS
         weight = uses + rare
@@ -259,15 +242,17 @@ class ClassModel:
         #: What a use of a frequent word adds to the unigram score; 0 for rare ones.
         self.uses = np.where(rare, 0, np.log10(uses + 1))
 
-    def scores(self, words: list[bytes]) -> tuple[int, float, float, Counter[bytes]]:
-        """Uses of frequent words, unigram and class scores, both without the
-        counts of rare words, and these words."""
+    def scores(self, words: list[bytes]) -> tuple[int, float, float, list[bytes]]:
+        """Uses of words whose counts are at hand, unigram and class scores, both
+        without the counts of all other words, and these words."""
         found = self.units.of(words)
         classes = self.classes[found]
-        rare = np.flatnonzero(found < ENDINGS)
+        rare = [words[k] for k in np.flatnonzero(found < ENDINGS).tolist()]
+        listed = np.log10(np.array([self.listed[w] for w in rare if w in self.listed], float) + 1).sum()
+        rest = [w for w in rare if w not in self.listed]
         base = self.uses[found].sum() - len(words) * math.log10(self.tokens + self.vocabulary + 1)
         score = self.after[np.roll(classes, 1), classes].sum() + self.unit[found].sum()
-        return len(words) - len(rare), base, score, Counter(words[k] for k in rare)
+        return len(words) - len(rest), base + listed, score + listed, rest
 
 
 def fit_class_model(
@@ -278,7 +263,9 @@ def fit_class_model(
     words = written(word_counts(texts), "word-counts")
     total = words.agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("n")).first()["n"]
     is_frequent = F.col("uses") >= max(1, least_share * total)
-    frequent = words.where(is_frequent).orderBy(F.desc("uses"), "word").toPandas()
+    listed = words.where(F.col("uses") >= max(1, LISTED_SHARE * total)).orderBy(F.desc("uses"), "word").toPandas()
+    apart = listed["uses"] >= least_share * total
+    frequent, listed = listed[apart], listed[~apart]
     units = Units([bytes(w) for w in frequent["word"]])
     ending = F.pmod(F.crc32(F.substring("word", -ENDING_BYTES, ENDING_BYTES)), F.lit(ENDINGS)).alias("unit")
     rare = words.where(~is_frequent).groupBy(ending).agg(F.sum("uses").alias("uses"), F.count("*").alias("kinds")).toPandas()
@@ -286,7 +273,8 @@ def fit_class_model(
     uses[ENDINGS:], kinds[:ENDINGS] = frequent["uses"], 0
     uses[rare["unit"]], kinds[rare["unit"]] = rare["uses"], rare["kinds"]
     pairs = written(neighbour_counts(texts, units), "word-pairs")
-    return ClassModel(units, uses, kinds, *exchanged_classes(pairs, uses, classes, rounds)), words
+    counts = dict(zip(map(bytes, listed["word"]), listed["uses"], strict=True))
+    return ClassModel(units, counts, uses, kinds, *exchanged_classes(pairs, uses, classes, rounds)), words
 
 
 def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
@@ -303,24 +291,22 @@ def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFra
     ignored; an empty table gives an empty one.
     """
 
-    @text_udf("n_tokens long, n_known long, base double, score double, rare array<struct<word binary, uses long>>")
+    @text_udf("n_tokens long, n_known long, base double, score double, rare array<binary>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for text in texts:
                 found = words_of(text)
-                known, base, total, rare = model.scores(found)
-                rows.append((len(found), known, base, total, [{"word": w, "uses": n} for w, n in rare.items()]))
+                rows.append((len(found), *model.scores(found)))
             yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "score", "rare"])
 
     scored = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), score("text").alias("s"))
     scored = written(scored.select("doc_id", "row", "s.*"), "frequent-word-scores")
     rare = (
-        scored.select("row", F.explode("rare").alias("r"))
-        .select("row", "r.word", F.col("r.uses").alias("times"))
+        scored.select("row", F.explode("rare").alias("word"))
         .join(words, "word")
         .groupBy("row")
-        .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("uses") + 1)).alias("more"))
+        .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("uses") + 1)).alias("more"))
     )
     more = F.coalesce("more", F.lit(0.0))
     return scored.join(rare, "row", "left").select(

@@ -34,8 +34,10 @@ def texts() -> list[str | None]:
     return [*made, None, "", " \n", "ÉTÉ Été Upper UPPER upper", "a\x1cb\x85c d e", "nx1 vy1 " * 50_000]
 
 
-@pytest.fixture(scope="module")
-def fitted(spark, texts):
+@pytest.fixture(scope="module", params=[class_model.LISTED_SHARE, 2e-5])
+def fitted(spark, texts, request):
+    """With all counts at hand, and with those of single uses in the table only."""
+    class_model.LISTED_SHARE = request.param
     table = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS)
     return fit_class_model(table, classes=8, rounds=8, least_share=1e-3)
 
