@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.llm.tables import row_blocks
+from ebbtide.llm.tables import row_blocks, written
 
 POSITIVES, NEGATIVES = 5, 10
 #: Least and most percent of the positive's score that a negative has.
@@ -192,6 +192,7 @@ def hard_negatives(
         F.collect_list(window(F.col("positive_id"), low, high)).alias("windows"),
         F.map_from_entries(F.collect_list(F.struct("positive_id", "positive_score"))).alias("scores"),
     )
+    windows = written(windows, "score-windows")
     asked = anchors.join(windows, anchors["vec_id"] == windows["anchor_id"])
     near = highest_in_windows(asked.select("vec_id", "embedding", "label", "windows"), rows, False, negatives)
     return near.join(windows.select("anchor_id", "scores"), "anchor_id").select(
