@@ -8,6 +8,7 @@ written copy so that all figures agree.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,18 @@ COOLDOWN_LENGTHS = list(range(3, 22))
 
 
 class Measurement:
-    """Lazy frames shared by every measurement report."""
+    """Lazy frames shared by every measurement report.
 
-    def __init__(self, inputs: RunInputs, ledger: DataFrame | None = None):
+    ``sent_between`` restricts it to batches of these anchor dates, first and
+    last included."""
+
+    def __init__(
+        self, inputs: RunInputs, ledger: DataFrame | None = None, sent_between: tuple[date, date] | None = None
+    ):
         self.inputs = inputs
         self.policy = inputs.policy
         self._ledger = ledger
+        self._sent_between = sent_between
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -58,7 +65,10 @@ class Measurement:
 
     @cached_property
     def anchors(self) -> DataFrame:
-        return led.batch_anchor_date(self.deduped)
+        anchors = led.batch_anchor_date(self.deduped)
+        if self._sent_between is None:
+            return anchors
+        return anchors.where(F.col("anchor_date").between(*map(F.lit, self._sent_between)))
 
     @cached_property
     def sends(self) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from ebbtide.plans import sql_text as S
 
-SENDS_CTE = f"""
+#: Paid orders of customers.
+ELIGIBLE_CTE = f"""
 orders AS (
   SELECT order_id, order_date, customer_name, email, {S.lenient_money('amount')} AS amount, status,
     {S.key('email')} AS email_key, {S.key('customer_name')} AS name_key
@@ -16,7 +17,11 @@ eligible AS (
   WHERE status = 'paid'
     AND NOT EXISTS (SELECT 1 FROM test_accounts t WHERE {S.key('t.email')} = o.email_key)
     AND NOT EXISTS (SELECT 1 FROM test_accounts t WHERE {S.key('t.account_name')} = o.name_key)
-),
+)
+"""
+
+SENDS_CTE = f"""
+{ELIGIBLE_CTE},
 ledger AS (
   SELECT batch_id, seq, {S.ledger_date('send_date')} AS send_date_parsed, phone, {S.phone('phone')} AS phone_clean,
     full_name, email, {S.key('email')} AS email_key, {S.key('full_name')} AS name_key, tier, value_band,

@@ -34,6 +34,11 @@ SEND_LEDGER = (
     "note string, seq bigint"
 )
 TEST_ACCOUNTS = "account_name string, email string, reason string"
+BATCH_CANDIDATES = (
+    "candidate_id bigint, batch_id string, batch_date date, customer_id string, full_name string, email string, "
+    "phone string, tier string, value_band string, event_count bigint, key_events bigint, sessions bigint, held_out boolean"
+)
+ORDER_ACCOUNTS = "order_id bigint, customer_id string"
 
 SCHEMAS = {
     "site_events": SITE_EVENTS,
@@ -44,6 +49,8 @@ SCHEMAS = {
     "shop_orders": SHOP_ORDERS,
     "send_ledger": SEND_LEDGER,
     "test_accounts": TEST_ACCOUNTS,
+    "batch_candidates": BATCH_CANDIDATES,
+    "order_accounts": ORDER_ACCOUNTS,
 }
 
 LEDGER_COLUMNS = [f.strip().split(" ")[0] for f in SEND_LEDGER.split(",")]
@@ -83,6 +90,12 @@ class SourceTables:
     def test_accounts(self) -> DataFrame:
         return self.read("test_accounts")
 
+    def batch_candidates(self) -> DataFrame:
+        return self.read("batch_candidates")
+
+    def order_accounts(self) -> DataFrame:
+        return self.read("order_accounts")
+
     def send_ledger(self) -> DataFrame:
         return read_ledger_table(self.spark, self.path("send_ledger"))
 

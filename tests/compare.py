@@ -19,6 +19,8 @@ TABLES = [
     "shop_orders",
     "send_ledger",
     "test_accounts",
+    "batch_candidates",
+    "order_accounts",
 ]
 
 
@@ -48,6 +50,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
