@@ -46,6 +46,9 @@ class Policy:
     attribution_days: int = 3
     # The activity export covers the run date and the two days before.
     lookback_days: int = 3
+    # Someone who ordered today is left out if the order has "both" their email
+    # and their name, or "either" of them.
+    same_day_match: str = "both"
     # Analytics events that count as key events.
     key_event_names: tuple[str, ...] = ("add_to_cart", "begin_checkout")
     purchase_event_name: str = "purchase"
@@ -67,10 +70,12 @@ class RunConfig:
     ``stream_token`` picks the shop's own web stream out of the analytics
     export (case-sensitive substring).  ``workspace`` is the folder for the
     job's own tables (ledger, lists, reports); when ``None`` a fresh folder
-    under the session's checkpoint directory is used.
+    under the session's checkpoint directory is used.  ``sent_between`` restricts
+    measurement to batches of these dates, first and last included.
     """
 
     as_of: date = date(2025, 4, 30)
     stream_token: str = "www.larkspur-pantry.example"
     policy: Policy = field(default_factory=Policy)
     workspace: str | None = None
+    sent_between: tuple[date, date] | None = None

@@ -37,14 +37,9 @@ CONVERSION_COLUMNS = [
 
 def eligible_orders(orders: DataFrame, test_accounts: DataFrame) -> DataFrame:
     """Paid orders that are not from a test account (by email key or by
-    account-name key).  The test-account list is a fixed, small table, so it
-    is broadcast."""
-    test_emails = F.broadcast(
-        test_accounts.select(C.match_key("email").alias("email_key")).where(F.col("email_key").isNotNull()).distinct()
-    )
-    test_names = F.broadcast(
-        test_accounts.select(C.match_key("account_name").alias("name_key")).where(F.col("name_key").isNotNull()).distinct()
-    )
+    account-name key)."""
+    test_emails = test_accounts.select(C.match_key("email").alias("email_key")).dropna().distinct()
+    test_names = test_accounts.select(C.match_key("account_name").alias("name_key")).dropna().distinct()
     return (
         orders.where(F.col("status") == "paid")
         .join(test_emails, "email_key", "left_anti")
@@ -119,10 +114,19 @@ def send_outcomes(sends: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def non_converters(sends: DataFrame, conversions: DataFrame) -> DataFrame:
+NON_CONVERTER_COLUMNS = ["batch_id", "seq", "send_date", "full_name", "phone", "email", "tier", "value_band"]
+
+
+def non_converters(sends: DataFrame, conversions: DataFrame, scope: str = "email") -> DataFrame:
     """Sends whose email key matches no converted send's email key, across
     all batches and methods.  Null counts as a value here: one converted send
-    with no email hides every send with no email."""
+    with no email hides every send with no email.
+
+    With ``scope`` ``send``, the sends that did not convert themselves."""
+    if scope == "send":
+        return sends.join(converted_sends(conversions), ["batch_id", "seq"], "left_anti").select(*NON_CONVERTER_COLUMNS)
+    if scope != "email":
+        raise ValueError(f"scope is {scope!r}; it has to be 'email' or 'send'")
     converted_keys = (
         conversions.select("batch_id", "seq")
         .distinct()
@@ -132,7 +136,7 @@ def non_converters(sends: DataFrame, conversions: DataFrame) -> DataFrame:
     )
     return sends.join(
         converted_keys, sends["email_key"].eqNullSafe(converted_keys["converted_key"]), "left_anti"
-    ).select("batch_id", "seq", "send_date", "full_name", "phone", "email", "tier", "value_band")
+    ).select(*NON_CONVERTER_COLUMNS)
 
 
 def conversion_detail(conversions: DataFrame) -> DataFrame:

@@ -237,23 +237,33 @@ def _audience_keys(audience: DataFrame) -> DataFrame:
     return audience.withColumn("email_key", C.match_key("email")).withColumn("name_key", C.match_key("full_name"))
 
 
-def same_day_suppression(audience: DataFrame, orders_today: DataFrame) -> DataFrame:
+def _same_person(match: str) -> list[list[str]]:
+    """Sets of keys of which one has to agree."""
+    ways = {"both": [["email_key", "name_key"]], "either": [["email_key"], ["name_key"]]}
+    if match not in ways:
+        raise ValueError(f"match is {match!r}; it has to be 'both' or 'either'")
+    return ways[match]
+
+
+def same_day_suppression(audience: DataFrame, orders_today: DataFrame, match: str = "both") -> DataFrame:
     """Remove recipients who already ordered today (any status), matched on
-    both email and name keys; a null key never matches."""
-    keys = orders_today.select("email_key", "name_key").where(
-        F.col("email_key").isNotNull() & F.col("name_key").isNotNull()
-    ).distinct()
-    return _audience_keys(audience).join(keys, ["email_key", "name_key"], "left_anti").select(*AUDIENCE_COLUMNS)
+    both email and name keys, or on either; a null key never matches."""
+    left = _audience_keys(audience)
+    for keys in _same_person(match):
+        left = left.join(orders_today.select(*keys).dropna().distinct(), keys, "left_anti")
+    return left.select(*AUDIENCE_COLUMNS)
 
 
-def same_day_removals(audience: DataFrame, orders_today: DataFrame) -> DataFrame:
+def same_day_removals(audience: DataFrame, orders_today: DataFrame, match: str = "both") -> DataFrame:
     """Log of recipients removed by ``same_day_suppression``: one row per
     (recipient, matching order)."""
-    return (
-        _audience_keys(audience)
-        .join(orders_today, ["email_key", "name_key"], "inner")
-        .select("phone", "customer_id", "full_name", "email", "order_id", "order_date", "status")
-    )
+    found = None
+    for keys in _same_person(match):
+        orders = orders_today.select("order_id", "order_date", "status", *keys)
+        pairs = _audience_keys(audience).join(orders, keys, "inner")
+        pairs = pairs.select("phone", "customer_id", "full_name", "email", "order_id", "order_date", "status")
+        found = pairs if found is None else found.unionByName(pairs).distinct()
+    return found
 
 
 def priority_order_keys() -> list[Column]:

@@ -86,7 +86,7 @@ class AudienceBuild:
 
     @cached_property
     def active_cooldown(self) -> DataFrame:
-        return led.active_cooldown(self.inputs.ledger, self.as_of, self.policy)
+        return led.active_cooldown(self.inputs.cooling_sends, self.as_of, self.policy)
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -112,11 +112,11 @@ class AudienceBuild:
 
     @cached_property
     def final(self) -> DataFrame:
-        return aud.same_day_suppression(self.deduped, self.orders_today)
+        return aud.same_day_suppression(self.deduped, self.orders_today, self.policy.same_day_match)
 
     @cached_property
     def same_day_removals(self) -> DataFrame:
-        return aud.same_day_removals(self.deduped, self.orders_today)
+        return aud.same_day_removals(self.deduped, self.orders_today, self.policy.same_day_match)
 
     def funnel(self) -> DataFrame:
         """Rows surviving or removed at each stage, one row per stage.

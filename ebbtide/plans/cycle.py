@@ -1,7 +1,7 @@
 """The daily cycle: measure earlier sends, build today's audience, record it.
 
 State lives in a workspace folder: the send ledger (a Parquet table
-partitioned by send day and batch), each day's lists and reports, and a
+partitioned by send date, expiry date and batch), each day's lists and reports, and a
 progress marker for replays.  Steps run in a fixed order, and the ledger is
 written last, so a stopped run can simply be run again:
 
@@ -84,8 +84,13 @@ class Workspace:
         if not sinks.path_exists(self.spark, self.ledger):
             sinks.import_ledger(history, self.ledger)
 
-    def read_ledger(self) -> DataFrame:
-        return sinks.read_ledger(self.spark, self.ledger)
+    def read_ledger(self, cooling_on: date | None = None) -> DataFrame:
+        return sinks.read_ledger(self.spark, self.ledger, cooling_on)
+
+    def inputs(self, source_dir: str, config: RunConfig) -> RunInputs:
+        """Inputs of a run that keeps its sends in this ledger."""
+        cooling = self.read_ledger(config.as_of)
+        return RunInputs(self.spark, source_dir, config, self.read_ledger(), cooling)
 
 
 def run_daily_cycle(spark: SparkSession, source_dir: str, config: RunConfig, workspace: Workspace) -> DataFrame:
@@ -96,8 +101,7 @@ def run_daily_cycle(spark: SparkSession, source_dir: str, config: RunConfig, wor
     require_table(spark, SourceTables(spark, source_dir).path("shop_orders"))
     workspace.ensure_ledger(SourceTables(spark, source_dir).send_ledger())
 
-    ledger = workspace.read_ledger()
-    inputs = RunInputs(spark, source_dir, config, ledger_override=ledger)
+    inputs = workspace.inputs(source_dir, config)
     day = workspace.day(as_of)
 
     before_today = inputs.ledger.where(F.col("batch_id") != F.lit(label))
@@ -128,7 +132,7 @@ def ledger_append(spark: SparkSession, source_dir: str, config: RunConfig | None
     workspace = Workspace(spark, config.workspace)
     tables = SourceTables(spark, source_dir)
     workspace.ensure_ledger(tables.send_ledger())
-    inputs = RunInputs(spark, source_dir, config, ledger_override=workspace.read_ledger())
+    inputs = workspace.inputs(source_dir, config)
     audience = run_audience(inputs, f"{workspace.day(config.as_of)}/lists").audience
     label = C.batch_label_text(config.as_of, config.policy)
     sinks.append_batch(batch_rows(audience, config.as_of, config), label, workspace.ledger)

@@ -3,6 +3,7 @@ went to the right orders, and what share of revenue was recovered."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,10 @@ def follow_up_audience(
     Writes the list, and a log of the recipients dropped for an order with the
     ids of their orders.  Stops before writing anything if there is no orders
     table, as everyone would look like a non-buyer."""
-    i = RunInputs(spark, source_dir, config)
+    i = RunInputs(spark, source_dir, replace(config or RunConfig(), sent_between=sent_between))
     require_table(spark, i.tables.path("shop_orders"))
     folder = new_run_folder(spark, "follow-up")
-    dated = Measurement(i).sends.where(F.col("send_date").between(*map(F.lit, sent_between)) & F.col("phone_clean").isNotNull())
+    dated = Measurement(i).sends.where(F.col("phone_clean").isNotNull())
     open_sends, buyers = follow_up.split_by_later_order(dated, i.orders, i.config.as_of)
     cooling = led.active_cooldown(i.ledger, i.config.as_of, i.policy)
     sinks.write_table(follow_up.later_orders(buyers, i.orders, i.config.as_of), f"{folder}/dropped_for_orders")
@@ -63,6 +64,6 @@ def recovered_revenue_share_job(
 ) -> DataFrame:
     """Recovered orders against all store orders, for sends of the given dates
     and the orders that their windows can hold."""
-    m = Measurement(RunInputs(spark, source_dir, config), sent_between=sent_between)
+    m = Measurement(RunInputs(spark, source_dir, replace(config or RunConfig(), sent_between=sent_between)))
     last = date.fromordinal(sent_between[1].toordinal() + m.policy.attribution_days)
     return credit.recovered_revenue_share(m.orders, m.conversions, sent_between[0], last)

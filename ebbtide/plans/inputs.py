@@ -17,7 +17,9 @@ class RunInputs:
 
     Frames are plain lazy DataFrames; a job that reuses one several times
     persists it itself.  ``ledger_override`` lets a job run against its own
-    ledger table instead of the source folder's send history.
+    ledger table instead of the source folder's send history, and
+    ``cooling_override`` look for cooldowns only in those of its rows that can
+    still have one.
     """
 
     def __init__(
@@ -26,12 +28,14 @@ class RunInputs:
         source_dir: str,
         config: RunConfig | None = None,
         ledger_override: DataFrame | None = None,
+        cooling_override: DataFrame | None = None,
     ):
         self.spark = spark
         self.config = config or RunConfig()
         self.policy = self.config.policy
         self.tables = SourceTables(spark, source_dir)
         self._ledger_override = ledger_override
+        self._cooling_override = cooling_override
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -78,6 +82,13 @@ class RunInputs:
     def ledger(self) -> DataFrame:
         return ingest.ledger_ingest(self.ledger_raw, self.policy)
 
+    @cached_property
+    def cooling_sends(self) -> DataFrame:
+        """Ledger rows that have every active cooldown among them."""
+        if self._cooling_override is None:
+            return self.ledger
+        return ingest.ledger_ingest(self._cooling_override, self.policy)
+
     @cached_property
     def site_events(self) -> DataFrame:
         return self.tables.site_events()

@@ -8,7 +8,6 @@ written copy so that all figures agree.
 
 from __future__ import annotations
 
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,18 +41,14 @@ COOLDOWN_LENGTHS = list(range(3, 22))
 
 
 class Measurement:
-    """Lazy frames shared by every measurement report.
+    """Lazy frames shared by every measurement report, over the batches that
+    ``RunConfig.sent_between`` allows by their anchor date."""
 
-    ``sent_between`` restricts it to batches of these anchor dates, first and
-    last included."""
-
-    def __init__(
-        self, inputs: RunInputs, ledger: DataFrame | None = None, sent_between: tuple[date, date] | None = None
-    ):
+    def __init__(self, inputs: RunInputs, ledger: DataFrame | None = None):
         self.inputs = inputs
         self.policy = inputs.policy
         self._ledger = ledger
-        self._sent_between = sent_between
+        self._sent_between = inputs.config.sent_between
 
     @cached_property
     def ledger(self) -> DataFrame:

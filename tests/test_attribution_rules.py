@@ -6,10 +6,12 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+from ebbtide.config import RunConfig
 from ebbtide.functions import columns as C
 from ebbtide.operators import attribution as att
 from ebbtide.operators import ledger as led
 from ebbtide.operators import metrics as met
+from ebbtide.plans import measurement
 
 D = dt.date
 LEDGER = (
@@ -72,6 +74,10 @@ def test_email_hit_hides_name_hits_per_send(spark):
     got = pairs(att.attribution_with_fallback(sends_of(ledger), o))
     # send 1: email hit only; sends 2 and 3: one order by name each; send 4: no keys, nothing
     assert got == [("b1", 1, 1, "email"), ("b1", 2, 4, "name"), ("b1", 3, 4, "name")]
+    conversions = att.attribution_with_fallback(sends_of(ledger), o)
+    # Send 3 converted without an email, which hides send 4 unless only itself counts.
+    assert att.non_converters(sends_of(ledger), conversions).count() == 0
+    assert [r["seq"] for r in att.non_converters(sends_of(ledger), conversions, "send").collect()] == [4]
 
 
 def test_repeated_ledger_rows_and_anchor_date(spark):
@@ -143,3 +149,12 @@ def test_cooldown_violation_uses_latest_earlier_send(spark):
     ])
     got = sorted((r["batch_id"], r["previous_batch_id"], r["days_since"]) for r in led.cooldown_violations(led.ledger_dedup(ledger)).collect())
     assert got == [("b2", "b1", 4), ("b3", "b2", 10)]
+
+
+def test_only_batches_of_the_given_dates_are_measured(spark, sf001):
+    span = D(2025, 4, 1), D(2025, 4, 10)
+    every, some = (
+        measurement.attribution_with_fallback_job(spark, sf001, RunConfig(sent_between=b)) for b in (None, span)
+    )
+    inside = every.where(every.send_date.between(*span))
+    assert pairs(some) == pairs(inside) and 0 < some.count() < every.count()

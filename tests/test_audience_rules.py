@@ -91,6 +91,9 @@ def test_same_day_needs_both_email_and_name(spark):
     assert kept == ["50000002", "50000003"]
     log = [(r["phone"], r["order_id"]) for r in aud.same_day_removals(audience, orders).collect()]
     assert log == [("50000001", 1)]
+    assert aud.same_day_suppression(audience, orders, "either").count() == 0
+    log = sorted((r["phone"], r["order_id"]) for r in aud.same_day_removals(audience, orders, "either").collect())
+    assert log == [("50000001", 1), ("50000002", 2), ("50000003", 3)]
 
 
 def test_backfill_needs_phone_and_zero_orders(spark):

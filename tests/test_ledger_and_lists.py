@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 from ebbtide.config import RunConfig
 from ebbtide.operators.quality import field_count
@@ -31,6 +32,35 @@ def test_a_rerun_replaces_undated_rows_and_may_be_empty(spark):
     assert stored() == [("y", 1)]
 
 
+def test_a_look_for_cooldowns_opens_no_expired_files(spark):
+    """Made-up sends of two days, one of them with a longer cooldown than usual."""
+    path = new_run_folder(spark, "test-ledger")
+    row = lambda day, until, batch: (day, until, *ledger_row(day, batch, 1)[2:])
+    sent = [row("2025-03-01", "2025-03-11", "a"), row("2025-03-01", "2025/06/01", "b"), row("2025-04-25", "2025-05-05", "c"), row("", "TBD", "d")]
+    sinks.import_ledger(spark.createDataFrame(sent, SEND_LEDGER), path)
+    cooling = sinks.read_ledger(spark, path, date(2025, 4, 30))
+    assert sorted(r["batch_id"] for r in cooling.collect()) == ["b", "c"] and sinks.read_ledger(spark, path).count() == 4
+    plan = cooling._jdf.queryExecution().executedPlan().toString()
+    assert "expires_on" in plan.split("PartitionFilters: ")[1].split("]")[0]
+    assert {p.name.split("=")[0] for p in Path(path.removeprefix("file:")).glob("*=*/*=*/*=*")} == {"batch_id"}
+
+
+def test_upsert_writes_changed_buckets_only(spark):
+    path = f"{new_run_folder(spark, 'test-upsert')}/t"
+    table = lambda *rows: spark.createDataFrame(rows, "id string, name string, email string")
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in Path(path.removeprefix("file:")).rglob("*.parquet")}
+    first = [(f"k{n}", f"name {n}", None) for n in range(40)]
+    assert sinks.upsert(table(*first), "id", path, 8).count() == 40
+    before = files()
+    assert sinks.upsert(table(*first), "id", path, 8).count() == 40 and files() == before
+    # A value that moves to the next column is a change, and other rows stay.
+    found = sinks.upsert(table(("k1", None, "name 1"), ("new", "x", None)), "id", path, 8)
+    assert sorted(map(tuple, found.where("id IN ('k1', 'k2', 'new')").collect())) == [
+        ("k1", None, "name 1"), ("k2", "name 2", None), ("new", "x", None)
+    ]
+    assert found.count() == 41 and len(before.keys() & files().keys()) >= len(before) - 2
+
+
 def test_late_hits_stay_and_copies_go_across_runs(spark):
     folder = new_run_folder(spark, "test-hits")
     config = replace(RunConfig(), workspace=f"{folder}/work")
