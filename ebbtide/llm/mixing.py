@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.llm.tables import read_table, row_blocks, written
@@ -82,14 +82,32 @@ def mix_sources(
     are taken as separate documents; a null source is a source of its own; an
     empty table gives an empty result.
     """
-    # 62 bits, so that blocks are plain ranges of the key.
-    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 2)
+    placed = _placed(docs, weights, share, max_epochs, seed)
+    return placed.select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("epochs") * F.col("size") + F.col("last")).alias("taken"),
+        (F.when(F.col("size") > 0, F.col("epochs")).otherwise(0) + (F.col("last") > 0).cast("long")).cast("int").alias("copies"),
+    )
+
+
+def _key(doc_id: Column, seed: int) -> Column:
+    """Place of a document in the order of its source: 62 bits, so that blocks
+    are plain ranges of the key."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 2)
+
+
+def _placed(docs: DataFrame, weights: Sequence[float], share: float, max_epochs: float, seed: int) -> DataFrame:
+    """Every document's ``key`` and ``size`` with its source's ``epochs`` (whole
+    rounds) and ``last``, the words taken of it in the round that is cut."""
     sized = written(
         docs.select(
             "doc_id",
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            key.alias("key"),
+            _key(F.col("doc_id"), seed).alias("key"),
         ),
         "mix-sizes",
     )
@@ -115,24 +133,37 @@ def mix_sources(
     left_over = budget - epochs * F.col("source_size") - F.col("block_start") - F.col("inside")
     last = F.greatest(F.lit(0).cast("long"), F.least(F.col("size"), left_over))
     return placed.select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (epochs * F.col("size") + last).alias("taken"),
-        (F.when(F.col("size") > 0, epochs).otherwise(0) + (last > 0).cast("long")).cast("int").alias("copies"),
+        "doc_id", "source", "key", "size", "source_size", "target", epochs.alias("epochs"), last.alias("last")
     )
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame,
+    weights: Sequence[float] = MIX_WEIGHTS,
+    share: float = MIX_SHARE,
+    max_epochs: float = MAX_EPOCHS,
+    seed: int = 17,
+) -> DataFrame:
     """The rows of ``docs`` that the mix takes, repeated as often as it takes
-    them.  The document at a source's budget is kept whole.  ``doc_id`` must
-    be unique and not null for each document."""
-    taken = mix_sources(docs, **options).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
+    them, with whatever columns they have.  The document at a source's budget is
+    kept whole.  ``doc_id`` must be unique and not null for each document.
+
+    A source's documents are taken in the order of their keys, so its number of
+    whole rounds and the last key of the round that is cut decide about each of
+    them in place, and no text is moved."""
+    placed = _placed(docs, weights, share, max_epochs, seed)
+    cuts = placed.groupBy("source").agg(
+        F.max("epochs").alias("epochs"), F.max(F.when(F.col("last") > 0, F.struct("key", "doc_id"))).alias("cut")
+    )
+    rows = docs.select(F.struct("*").alias("row"))
+    own = F.struct(_key(F.col("row.doc_id"), seed).alias("key"), F.col("row.doc_id").alias("doc_id"))
+    copies = F.col("epochs") + F.coalesce(own <= F.col("cut"), F.lit(False)).cast("long")
     return (
-        docs.join(taken, docs["doc_id"] == taken["_id"])
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*[docs[c] for c in docs.columns])
+        rows.where(F.col("row.text").rlike(WORD))
+        .join(cuts, F.col("row.source").eqNullSafe(F.col("source")))
+        .where(copies > 0)
+        .select("row", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+        .select("row.*")
     )
 
 

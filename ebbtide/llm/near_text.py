@@ -100,46 +100,58 @@ def _described(shingle_words: int):
     return describe
 
 
-def neighbours(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> tuple[DataFrame, DataFrame]:
-    """Distinct pairs ``a`` < ``b`` of ids that share a region of the forest
-    and may be similar; and ``id`` and ``region`` of the texts in crowded
-    regions of the shortest prefix, where not all pairs are compared.
+def regions(texts: DataFrame) -> DataFrame:
+    """The texts that share a region of the forest with others: ``region``, how
+    many texts it has (``n``), and ``id``, ``n_shingles`` and ``sketch`` of each.
 
     ``texts`` has ``id``, ``n_shingles``, ``sketch`` and ``prefixes`` (for one
     depth after the other, a key in each order).  Only a count per region is
-    needed to find the texts that are not alone; only regions of up to
-    ``CROWDED`` texts are listed and paired.  In a larger one, which may hold a
-    third of all texts, each is compared with the region's leader, and the
-    region is divided at the next depth."""
+    needed to find the texts that are not alone.  A region of more than
+    ``CROWDED`` texts, which may hold a third of all, is also divided at the next
+    depth."""
     about = texts.select("id", "n_shingles", "sketch")
-    inside, pairs = None, None
+    inside, found = None, None
     for level in range(len(DEPTHS)):
         keys = F.slice("prefixes", level * ORDERS + 1, ORDERS)
         rows = texts.select("id", F.posexplode(keys).alias("tree", "key"))
         if inside is not None:
             rows = rows.join(inside, ["id", "tree"], "left_semi")
-        rows = rows.select("id", "tree", F.xxhash64("tree", "key").alias("region"))
+        rows = rows.select("id", "tree", F.xxhash64(F.lit(level), "tree", "key").alias("region"))
         shared = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         # Texts alone in their region leave the forest here.
         rows = written(rows.join(shared, "region").join(about, "id"), "forest")
-        text = F.struct("id", "n_shingles", "sketch")
-        listed = rows.where(F.col("n") <= CROWDED).groupBy("region").agg(F.collect_list(text).alias("all"))
-        small = listed.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b"))
-        crowded = rows.where(F.col("n") > CROWDED)
-        first = crowded.groupBy("region").agg(F.min(F.struct(F.xxhash64("id", F.lit(level)).alias("p"), "id"))["id"].alias("id"))
-        leaders = first.join(about, "id").select("region", text.alias("b"))
-        led = crowded.select("region", text.alias("a")).join(leaders, "region").select("a", "b")
-        both = small.where("a.id < b.id").unionByName(led.where("a.id <> b.id"))
-        likely = both.where(may_be_similar(F.col("a"), F.col("b"), percent)).select(
-            F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")
-        )
-        pairs = likely if pairs is None else pairs.unionByName(likely)
-        inside = crowded.select("id", "tree")
-        if level == 0:
-            crowds = crowded.select("id", "region")
+        found = rows if found is None else found.unionByName(rows)
+        inside = rows.where(F.col("n") > CROWDED).select("id", "tree")
         if inside.isEmpty():
             break
-    return pairs.distinct(), crowds
+    return found.drop("tree")
+
+
+def leading_neighbours(forest: DataFrame, percent: int) -> DataFrame:
+    """One pair ``a``, ``b`` for each text ``b`` that may be similar to the leader
+    ``a`` of a region it is in.
+
+    Leaders come first in one random order of all texts, so that the members of
+    a group mostly choose the same one."""
+    rank = F.xxhash64("id")
+    first = forest.groupBy("region").agg(F.min(F.struct(rank.alias("rank"), "id", "n_shingles", "sketch")).alias("a"))
+    led = forest.select("region", F.struct("id", "n_shingles", "sketch").alias("b")).join(first, "region")
+    likely = led.where(F.col("a.id") != F.col("b.id")).where(may_be_similar(F.col("a"), F.col("b"), percent))
+    return likely.groupBy("b.id").agg(F.min(F.struct("a.rank", "a.id"))["id"].alias("a")).select("a", F.col("id").alias("b"))
+
+
+def neighbours_apart(forest: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of ids that share a region of up to ``CROWDED``
+    texts, may be similar, and are in different groups."""
+    rows = in_groups(forest.where(F.col("n") <= CROWDED), groups)
+    listed = (
+        rows.groupBy("region")
+        .agg(F.collect_list(F.struct("id", "n_shingles", "sketch", "group")).alias("all"), F.min("group").alias("low"), F.max("group").alias("high"))
+        .where("low < high")
+    )
+    pairs = listed.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b"))
+    likely = pairs.where("a.id < b.id AND a.group <> b.group").where(may_be_similar(F.col("a"), F.col("b"), percent))
+    return likely.select("a.id", F.col("b.id").alias("b")).withColumnRenamed("id", "a").distinct()
 
 
 def in_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
@@ -147,9 +159,11 @@ def in_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
     return texts.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
 
 
-def unsettled_texts(crowds: DataFrame, groups: DataFrame) -> DataFrame:
-    """Ids in crowded regions whose texts are not all in one group."""
-    spread = in_groups(crowds, groups).groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+def unsettled_texts(forest: DataFrame, groups: DataFrame) -> DataFrame:
+    """Ids in crowded regions of the shortest prefix whose texts are not all in
+    one group.  Deeper regions lie inside them."""
+    crowds = in_groups(forest.where(F.col("n") > CROWDED).select("region", "id"), groups)
+    spread = crowds.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     return crowds.join(spread.where("low < high").select("region"), "region", "left_semi").select("id").distinct()
 
 
@@ -250,7 +264,15 @@ def confirmed_pairs(pairs: DataFrame, docs: DataFrame, percent: int, shingle_wor
         return pd.Series(answers, dtype=bool)
 
     side = lambda s: docs.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("text_a", "text_b")).select("a", "b")
+    # Ids grow with the corpus, so these joins never send them to every task.
+    found = pairs.join(side("a").hint("merge"), "a").join(side("b").hint("merge"), "b")
+    return found.where(similar("text_a", "text_b")).select("a", "b")
+
+
+def texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id`` and ``text`` of the documents that ``ids`` names, stored."""
+    own = docs.select(F.col("doc_id").alias("id"), "text")
+    return written(own.join(ids.select("id").distinct().hint("merge"), "id", "left_semi"), "near-texts")
 
 
 def near_duplicate_groups(
@@ -266,9 +288,9 @@ def near_duplicate_groups(
     links.
 
     Texts with equal sets are one text from the start, however many there
-    are.  Each text is first confirmed against one neighbour, the smallest;
-    other neighbours are compared only where that left two groups apart, and
-    last the texts of crowded regions that are in different groups.
+    are.  Each text is first confirmed against one neighbour, a leader; other
+    neighbours are compared only where that left two groups apart, and last the
+    texts of crowded regions that are in different groups.
     """
     described = written(
         docs.select("doc_id", _described(shingle_words)("text").alias("d")).select("doc_id", "d.*"), "shingles"
@@ -281,35 +303,26 @@ def near_duplicate_groups(
         .drop("set_key"),
         "distinct-texts",
     )
-    near, crowds = neighbours(texts, percent)
-    near = written(near, "near")
-
-    named = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    bodies = docs.select(F.col("doc_id").alias("id"), "text").join(named, "id", "left_semi")
-    bodies = written(bodies, "near-texts")
-    links = written(
-        confirmed_pairs(near.groupBy("b").agg(F.min("a").alias("a")), bodies, percent, shingle_words), "confirmed"
-    )
+    forest = regions(texts)
+    near = written(leading_neighbours(forest, percent), "near")
+    both = near.select(F.col("a").alias("id")).unionByName(near.select(F.col("b").alias("id")))
+    links = written(confirmed_pairs(near, texts_of(both, docs), percent, shingle_words), "confirmed")
     groups = connected_groups(links)
-    group_of = lambda s: groups.select(F.col("id").alias(s), F.col("component_id").alias(f"group_{s}"))
-    apart = (
-        near.join(group_of("a"), "a", "left")
-        .join(group_of("b"), "b", "left")
-        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-        .select("a", "b")
-        .join(near.groupBy("b").agg(F.min("a").alias("a")), ["a", "b"], "left_anti")
-    )
+
+    apart = written(neighbours_apart(forest, groups, percent).join(near, ["a", "b"], "left_anti"), "near")
+    both = apart.select(F.col("a").alias("id")).unionByName(apart.select(F.col("b").alias("id")))
+    unsettled = written(unsettled_texts(forest, groups), "unsettled")
+    bodies = texts_of(both.unionByName(unsettled), docs)
     more = written(confirmed_pairs(apart, bodies, percent, shingle_words), "confirmed")
     if not more.isEmpty():
         links = links.unionByName(more)
         groups = connected_groups(links)
 
-    unsettled = written(unsettled_texts(crowds, groups), "unsettled")
+    unsettled = written(unsettled_texts(forest, groups), "unsettled")
     if not unsettled.isEmpty():
-        crowd = docs.select(F.col("doc_id").alias("id"), "text").join(unsettled, "id", "left_semi")
-        crowd = written(crowd, "crowded-texts")
+        crowd = bodies.join(unsettled, "id", "left_semi")
         found = written(pairs_apart(crowd, groups, percent, shingle_words), "apart")
-        more = written(confirmed_pairs(found, crowd, percent, shingle_words), "confirmed")
+        more = written(confirmed_pairs(found, bodies, percent, shingle_words), "confirmed")
         if not more.isEmpty():
             groups = connected_groups(links.unionByName(more))
 
