@@ -7,12 +7,12 @@ known at each position.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,10 @@ DOCS_PER_LANGUAGE = 1_000
 LEAST_WORD_USES = 2
 LONGEST_NGRAM = 4
 
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: What parts words: all but letters and the marks that belong to them.
+NOT_LETTERS = r"[^\p{L}\p{M}]+"
+#: Least score at which a text's language counts as known.
+LEAST_SCORE = 0.6
 
 
 class LanguageModel:
@@ -53,7 +56,7 @@ class LanguageModel:
         """Sum over the words of ``text``; the n-grams of an unseen word share
         the weight of one word."""
         rows, weights = [], []
-        for word, uses in Counter(NOT_LETTERS.split(text.lower())).items():
+        for word, uses in Counter(regex.split(NOT_LETTERS, text.lower())).items():
             row = self.words.get(word)
             if row is not None:
                 rows.append(row)
@@ -78,7 +81,7 @@ def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -
         part = F.when(F.col("lang") == lang, F.lit(min(1.0, docs_per_language / n))).otherwise(part)
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part * 1_000_000)
     words = (
-        sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word"))
+        sample.select("lang", F.explode(F.split(F.lower("text"), NOT_LETTERS)).alias("word"))
         .where("word <> ''")
         .groupBy("lang", "word")
         .count()
@@ -163,8 +166,12 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def with_known_language(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose text is in a language that can be told, learnt
-    from the labelled rows that are not held out."""
+def with_known_language(docs: DataFrame, languages: Sequence[str] | None = None, least_score: float = LEAST_SCORE) -> DataFrame:
+    """Rows of ``docs`` whose text is in one of ``languages`` (any learnt one, if
+    not given) with a score of ``least_score`` or more, learnt from the labelled
+    rows that are not held out.  Texts of a word or two that several languages
+    have, and texts without letters, go."""
     model = fit_languages(docs.where(~held_out()))
-    return docs.where(predict_language(docs["text"], model)["lang_pred"] != UNKNOWN)
+    found = predict_language(docs["text"], model)
+    wanted = found["lang_pred"].isin(*languages) if languages is not None else found["lang_pred"] != UNKNOWN
+    return docs.where(wanted & (found["score"] >= least_score))

@@ -34,10 +34,10 @@ class VantageTree:
         # The vector farthest from the first spreads the others widest.
         self.point = vectors[rows[(vectors[rows] @ vectors[rows[0]]).argmin()]]
         distance = _distance(vectors[rows] @ self.point)
-        self.radius = float(np.median(distance))
-        near = distance < self.radius
-        if near.any():
-            self.inside, self.outside = VantageTree(vectors, rows[near]), VantageTree(vectors, rows[~near])
+        # Halves by rank, as any number of vectors may be equally far away.
+        order, half = np.argsort(distance, kind="stable"), len(rows) // 2
+        self.radius = float(distance[order[half]])
+        self.inside, self.outside = VantageTree(vectors, rows[order[:half]]), VantageTree(vectors, rows[order[half:]])
 
     def search(self, queries: np.ndarray, at: np.ndarray, best: np.ndarray, found: np.ndarray, pruning: float) -> None:
         """Improve ``best`` (cosines, highest first) and ``found`` (rows) of
@@ -47,7 +47,8 @@ class VantageTree:
         if self.inside is None:
             cosines = np.concatenate([best[at], queries[at] @ self.vectors[self.rows].T], axis=1)
             rows = np.concatenate([found[at], np.broadcast_to(self.rows, (len(at), len(self.rows)))], axis=1)
-            order = np.argsort(-cosines, axis=1, kind="stable")[:, : best.shape[1]]
+            # Ties, but for rounding, go to the first row.
+            order = np.lexsort((rows, -cosines.round(12)))[:, : best.shape[1]]
             best[at], found[at] = np.take_along_axis(cosines, order, 1), np.take_along_axis(rows, order, 1)
             return
         distance = _distance(queries[at] @ self.point)

@@ -40,12 +40,12 @@ def byte_pair_encoding(vocabulary: str) -> tiktoken.Encoding:
     Its ids rank the merges, which is all that is needed to encode faster."""
     with open(vocabulary, encoding="utf-8") as file:
         stored = json.load(file)
-    special = {token["content"] for token in stored["added_tokens"]}
+    special = {token["content"]: token["id"] for token in stored["added_tokens"]}
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
     hidden = [b for b in range(256) if b not in set(shown)]
     byte_of = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
     ranks = {bytes(map(byte_of.get, t)): n for t, n in stored["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -62,7 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = byte_pair_encoding(tokenizer_file)
         for texts in batches:
-            ids = (np.array([*encoding.encode_ordinary(t or ""), END_OF_DOCUMENT], "<u4") for t in texts)
+            ids = (np.array([*encoding.encode(t or "", allowed_special="all"), END_OF_DOCUMENT], "<u4") for t in texts)
             yield pd.Series([i.tobytes() for i in ids])
 
     step = sequence_tokens

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -13,6 +14,8 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output picture "
     "progress q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that aren't text but may stand in the middle of a line.
+WITHIN_LINE = frozenset("audio button canvas iframe math noscript object script select style svg template textarea video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page; of the first ones it
 #: isn't markup either.
@@ -66,6 +69,17 @@ def parse_page(page: str) -> list[Node]:
     supplied as browsers do for the common cases; others are ignored."""
     nodes = [Node("#document", -1, 0, "")]
     stack, links, block, at = [0], 0, 0, 0
+    # Open elements of each name, so that an end tag without one costs nothing.
+    opened = Counter()
+
+    within = 0
+
+    def close(k: int) -> None:
+        nonlocal within
+        closed = [nodes[i].tag for i in stack[k:]]
+        opened.subtract(closed)
+        within -= sum(name in WITHIN_LINE for name in closed)
+        del stack[k:]
 
     def text(end: int) -> None:
         if end > at and not page[at:end].isspace():
@@ -88,24 +102,24 @@ def parse_page(page: str) -> list[Node]:
             elif tag == "br":
                 nodes[stack[-1]].pieces.append((block, " ", False))
             continue
-        block += 1
+        block += tag not in WITHIN_LINE and not within
         if found[1]:
-            for k in range(len(stack) - 1, 0, -1):
+            for k in range(len(stack) - 1, 0, -1) if opened[tag] > 0 else ():
                 if nodes[stack[k]].tag == tag:
-                    del stack[k:]
+                    close(k)
                     links = 0
                     break
             continue
         if tag in VOID:
             nodes[stack[-1]].inputs += tag == "input"
             continue
-        if nodes[stack[-1]].tag == "p":
-            stack.pop()
+        if nodes[stack[-1]].tag == "p" and tag not in WITHIN_LINE:
+            close(len(stack) - 1)
         ended, parents = ENDED_BY.get(tag, ((), ()))
-        for k in range(len(stack) - 1, 0, -1) if ended else ():
+        for k in range(len(stack) - 1, 0, -1) if any(opened[name] > 0 for name in ended) else ():
             name = nodes[stack[k]].tag
             if name in ended:
-                del stack[k:]
+                close(k)
             if name in ended or name in parents:
                 break
         nodes.append(Node(tag, stack[-1], len(stack), found[3]))
@@ -113,6 +127,8 @@ def parse_page(page: str) -> list[Node]:
             end = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(page, position)
             at = position = end.start() if end else len(page)
         stack.append(len(nodes) - 1)
+        opened[tag] += 1
+        within += tag in WITHIN_LINE
     text(len(page))
     return nodes
 

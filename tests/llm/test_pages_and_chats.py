@@ -4,9 +4,11 @@ here are made up for the tests."""
 from __future__ import annotations
 
 import hashlib
+import time
 
 from ebbtide.llm.chat import escape, format_reply_trees, format_turns, linear_replies, read_turns, unescape
 from ebbtide.llm.main_text import fit_main_text, main_text, training_nodes
+from ebbtide.llm.page_tree import parse_page
 from ebbtide.llm.reputation import judge_urls
 from ebbtide.llm.warc import LoserTree, archive_index, capture_histories, write_archives
 from ebbtide.session import new_run_folder
@@ -23,6 +25,19 @@ PAGE = f"""<!doctype html><html><head><title>T</title><style>p>b{{}}</style></he
 <footer>&copy; Someone <a href=4>Terms</a></footer>"""
 
 
+def test_elements_within_a_line_do_not_end_it():
+    page = "<div><p>one <script>x</script> two <button>ok</button><svg><path/></svg> three</p><p>four"
+    paragraphs = [n for n in parse_page(page) if n.tag == "p"]
+    assert [" ".join("".join(text for _, text, _ in n.pieces).split()) for n in paragraphs] == ["one two three", "four"]
+    assert len({block for block, _, _ in paragraphs[0].pieces}) == 1
+
+
+def test_end_tags_without_an_element_cost_nothing():
+    start = time.process_time()
+    assert len(parse_page("<div>" * 20_000 + "</section>" * 20_000)) == 20_001
+    assert time.process_time() - start < 5
+
+
 def test_main_text_of_pages(spark):
     model = fit_main_text(spark)
     features, answers = training_nodes(60, seed=77)

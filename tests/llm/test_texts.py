@@ -7,13 +7,15 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ebbtide.llm.language import UNKNOWN, fit_languages, identify_languages
+from ebbtide.llm.language import NOT_LETTERS, UNKNOWN, fit_languages, identify_languages, with_known_language
 from ebbtide.llm.mixing import mix_sources, mixed_documents, source_targets
 from ebbtide.llm.near_text import near_duplicate_groups, without_near_duplicates
 from ebbtide.llm.packing import cutting_patterns, pack_pieces, token_pieces, training_sequences
@@ -116,9 +118,20 @@ def test_languages_of_held_out_texts(spark):
     assert sum(found[i]["lang_pred"] == rows[i][2] for i in held_out) >= 0.97 * len(held_out)
     assert [found[i]["lang_pred"] for i in (900, 901, 902)] == [UNKNOWN] * 3
     assert found[903]["lang_pred"] == "aa"
+    kept = {r["doc_id"] for r in with_known_language(docs, ["aa"]).collect()}
+    assert kept <= {i for i in found if found[i]["lang_pred"] == "aa"} and len(kept) > 80
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_words_keep_their_vowel_signs(spark):
+    """Known words in scripts whose vowels are marks are found again in texts."""
+    hindi, marathi = "यह हिन्दी का वाक्य है", "हे मराठी वाक्य आहे"
+    rows = [(i, (hindi, marathi)[i % 2], ("hi", "mr")[i % 2], None) for i in range(20)]
+    model = fit_languages(spark.createDataFrame(rows, DOCS))
+    assert {*hindi.split(), *marathi.split()} == {*model.words}
+    assert all(regex.split(NOT_LETTERS, text) == text.split() for text in (hindi, marathi))
+
+
 def test_targets_fill_small_sources_first(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 500), (None, 100)], "source string, source_size long")
     found = {r["source"]: r["target"] for r in source_targets(sizes).collect()}
@@ -139,7 +152,10 @@ def test_mix_takes_each_budget(spark):
         assert sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], abs=1)
     assert all(r["taken"] <= 2 * r["size"] for r in found)
     assert sorted(map(tuple, found)) == sorted(map(tuple, mix_sources(docs).collect()))
-    assert mixed_documents(docs).count() == sum(r["copies"] for r in found)
+    # Other columns don't matter, whatever their names.
+    mixed = mixed_documents(docs.selectExpr("*", "7 AS copies", "0 AS cut", "0 AS epochs"))
+    times = Counter(r["doc_id"] for r in mixed.collect())
+    assert times == Counter({r["doc_id"]: r["copies"] for r in found if r["copies"]}) and mixed.columns[-3:] == ["copies", "cut", "epochs"]
 
 
 def test_patterns_cut_every_item_once():
@@ -164,7 +180,6 @@ def test_packed_tokens_are_the_documents(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     packed = pack_pieces(token_pieces(docs, vocabulary, 64), 64).cache()
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
     sequences = {r["sequence_id"]: np.frombuffer(r["ids"], "<u4") for r in training_sequences(packed).collect()}
     rebuilt: dict[int, dict] = {}

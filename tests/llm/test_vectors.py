@@ -80,6 +80,13 @@ def test_exact_search_equals_brute_force(spark, rows):
     assert nearest_vectors(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_vectors_that_are_all_equally_far_apart(spark):
+    """Made-up vectors with a single 1 each: every cosine is 0."""
+    rows = [(i, [float(k == i) for k in range(1300)], 0) for i in range(1300)]
+    found = nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 7).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(i, 0.0) for i in range(5)]
+
+
 def test_long_chains_and_hubs_are_one_group(spark):
     chain = [(i, i + 1) for i in range(40)]
     hub = [(100, i) for i in range(101, 200)]
