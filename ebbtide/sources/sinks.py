@@ -29,12 +29,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_delimited(df: DataFrame, path: str, columns: list[str], order: list[str]) -> None:
+def write_delimited(df: DataFrame, path: str, columns: list[str], order: list[str], per: str | None = None) -> None:
     """One delimited text file of ``columns`` with a header, rows in ``order``.
     Meant for hand-offs such as the daily upload list, whose consumer wants
-    one file."""
-    ordered = df.select(*dict.fromkeys([*columns, *order])).repartition(1).sortWithinPartitions(*order)
-    ordered.select(*columns).write.mode("overwrite").option("header", True).csv(path)
+    one file.  With ``per``, one such file for each value of that column, in a
+    folder named after it."""
+    groups = [per] if per else []
+    rows = df.select(*dict.fromkeys([*groups, *columns, *order]))
+    parts = rows.repartition(per) if per else rows.repartition(1)
+    writer = parts.sortWithinPartitions(*groups, *order).select(*groups, *columns).write.mode("overwrite").option("header", True)
+    writer.partitionBy(*groups).csv(path)
 
 
 def _with_dates(rows: DataFrame) -> DataFrame:
