@@ -190,3 +190,53 @@ repeats AS (
 SELECT previous_tier, tier, previous_band, value_band AS band, count(*) AS sends,
   count(*) FILTER (WHERE converted) AS converted, round(count(*) FILTER (WHERE converted) * 100.0 / count(*), 2) AS cvr_pct
 FROM repeats GROUP BY previous_tier, tier, previous_band, value_band"""
+
+CONVERSION_DETAIL_SQL = f"""WITH {SENDS_CTE}
+SELECT batch_id, seq, order_id, send_date, order_date, full_name, phone, tier, value_band, order_amount, match_method,
+  CASE WHEN order_date = send_date THEN 'same day' ELSE '+' || (order_date - send_date) || ' days' END AS lag_label
+FROM conversions"""
+NON_CONVERTER_PROFILE_SQL = f"SELECT tier, value_band, count(*) AS sends FROM ({NON_CONVERTERS_SQL}) GROUP BY ALL"
+REVENUE_CONCENTRATION_SQL = f"""WITH bands AS ({CONVERSIONS_BY_VALUE_SQL}),
+shares AS (SELECT *, revenue::DOUBLE / nullif((SELECT sum(revenue) FROM bands), 0) AS share FROM bands)
+SELECT value_band, revenue, share, CAST(row_number() OVER best AS INTEGER) AS rank, sum(share) OVER best AS cumulative_share
+FROM shares WINDOW best AS (ORDER BY revenue DESC, value_band ROWS UNBOUNDED PRECEDING)"""
+DAILY_TREND_SQL = f"""WITH {SENDS_CTE},
+days AS (
+  SELECT send_date, sum(sent) AS sent, sum(converted) AS converted, sum(revenue) AS revenue
+  FROM summary WHERE NOT is_total AND send_date IS NOT NULL GROUP BY 1
+)
+SELECT send_date, CAST(sent AS BIGINT) AS sent, CAST(converted AS BIGINT) AS converted, revenue,
+  (SELECT sum(w.converted)::DOUBLE / sum(w.sent) * 100 FROM days w WHERE d.send_date - w.send_date BETWEEN 0 AND 6) AS cvr_7d
+FROM days d"""
+TIER_RATES_BY_BATCH_SQL = f"""WITH {SENDS_CTE},
+outcomes AS (
+  SELECT batch_id, tier, (SELECT count(*) FROM conversions c WHERE c.batch_id = s.batch_id AND c.seq = s.seq) AS orders FROM sends s
+)
+SELECT batch_id, tier, count(*) AS sent, count(*) FILTER (orders > 0) AS converted, CAST(sum(orders) AS BIGINT) AS orders,
+  count(*) FILTER (orders > 0) / count(*)::DOUBLE * 100 AS cvr
+FROM outcomes GROUP BY 1, 2"""
+SENDS_PER_PHONE_SQL = f"""WITH {SENDS_CTE},
+credit AS (SELECT batch_id, seq, count(*) AS n, sum(order_amount) AS revenue FROM conversions GROUP BY 1, 2)
+SELECT phone_clean AS phone, count(*) AS sends, count(DISTINCT batch_id) AS batches, min(send_date_parsed) AS first_send,
+  max(send_date_parsed) AS last_send, CAST(coalesce(sum(n), 0) AS BIGINT) AS conversions, coalesce(sum(revenue), 0) AS revenue
+FROM deduped LEFT JOIN credit USING (batch_id, seq) WHERE phone_clean IS NOT NULL GROUP BY 1"""
+CAMPAIGN_HEALTH_SQL = f"""WITH {SENDS_CTE},
+outcomes AS (
+  SELECT tier, EXISTS (SELECT 1 FROM conversions c WHERE c.batch_id = s.batch_id AND c.seq = s.seq) AS converted FROM sends s
+),
+figures AS (
+  SELECT (SELECT cvr FROM summary WHERE is_total) AS cvr,
+    (SELECT avg(CAST(converted AS INTEGER)) FILTER (tier = 'A') / nullif(avg(CAST(converted AS INTEGER)), 0) FROM outcomes) AS tier_a_lift,
+    (SELECT avg(CAST(days_to_convert = 0 AS INTEGER)) FROM conversions) AS same_day,
+    (SELECT avg(CAST(days_to_convert >= 2 AS INTEGER)) FROM conversions) AS late
+)
+SELECT cvr, CASE WHEN cvr > 10 THEN 'excellent' WHEN cvr >= 5 THEN 'good' ELSE 'review' END AS grade, tier_a_lift,
+  coalesce(tier_a_lift > 1.5, false) AS tier_a_lift_ok, same_day AS same_day_share, late AS late_share
+FROM figures"""
+OPTOUT_VIOLATIONS_SQL = f"""WITH {SENDS_CTE}
+SELECT batch_id, seq, phone_clean AS phone, send_date_parsed AS send_date, customer_id, full_name FROM deduped
+WHERE phone_clean IN (SELECT {S.phone('phone')} FROM optout_rows WHERE {S.phone('phone')} IS NOT NULL)"""
+DAY_OFFSETS_SQL = f"""
+SELECT batch_id, seq, sent AS send_date_parsed, CAST(sent + INTERVAL 10 DAY AS DATE) AS expected_cooldown_until,
+  CAST(sent + INTERVAL 3 DAY AS DATE) AS window_end, CAST(until - sent AS INTEGER) AS recorded_cooldown_days
+FROM (SELECT batch_id, seq, {S.ledger_date('send_date')} AS sent, {S.ledger_date('cooldown_until')} AS until FROM send_ledger)"""

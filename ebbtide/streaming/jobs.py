@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.config import Policy, RunConfig
@@ -197,13 +197,15 @@ def streaming_attribution(
     max_files: int | None = None,
     ended: bool = True,
 ) -> DataFrame:
-    """Attribute orders to sends as orders arrive, in order of their dates.
+    """Attribute orders to sends as orders arrive.
 
     A send's rows, by email or else by name, are stored once its window has
     closed: an order of a later date than the window's last day has arrived.
-    They never change afterwards.  With ``ended`` the result also has the rows
-    of the sends whose windows are still open, as if no more orders came; these
-    are not stored, so a later run with more orders can still decide them.
+    An order that comes later than that decides the closed sends of its days
+    anew, and the newest rows of a send count.  With ``ended`` the result also
+    has the rows of the sends whose windows are still open, as if no more orders
+    came; these are not stored, so a later run with more orders can still decide
+    them.
     """
     inputs = RunInputs(spark, source_dir, config)
     policy = inputs.policy
@@ -223,16 +225,22 @@ def streaming_attribution(
             seen = seen.where(F.col("batch") < before_batch)
         return seen.agg(F.max("latest")).first()[0]
 
-    def attributed(open_since: date | None, closed_by: date | None, batch_id: int | None = None) -> DataFrame:
+    def attributed(
+        open_since: date | None, closed_by: date | None, batch_id: int | None = None, late: frozenset[date] = frozenset()
+    ) -> DataFrame:
         """Rows of the sends whose last day lies from ``open_since`` up to the
-        day before ``closed_by``, from the stored orders of their windows."""
+        day before ``closed_by``, or whose window has one of the ``late`` days,
+        from the stored orders of their windows."""
         orders = spark.read.schema(_ORDER_SCHEMA).parquet(orders_dir)
         chosen = sends
         if batch_id is not None:
             orders = orders.where(F.col("batch") <= batch_id)
         if open_since is not None:
-            chosen = chosen.where(last_day >= F.lit(open_since))
-            orders = orders.where(F.col("order_date") >= F.lit(open_since - timedelta(days=policy.attribution_days)))
+            window = range(policy.attribution_days + 1)
+            reopened = {day - timedelta(days=n) for day in late for n in window}
+            chosen = chosen.where((last_day >= F.lit(open_since)) | F.col("send_date").isin(reopened))
+            first = min([open_since - timedelta(days=policy.attribution_days), *reopened])
+            orders = orders.where(F.col("order_date") >= F.lit(first))
         if closed_by is not None:
             chosen = chosen.where(last_day < F.lit(closed_by))
             orders = orders.where(F.col("order_date") < F.lit(closed_by))
@@ -251,8 +259,12 @@ def streaming_attribution(
         arrived = spark.read.schema(_ORDER_SCHEMA).parquet(orders_dir).where(F.col("batch") == batch_id)
         arrived.agg(F.max("order_date").alias("latest")).write.mode("overwrite").parquet(f"{latest_dir}/batch={batch_id}")
         before, now = latest_order(batch_id), latest_order(batch_id + 1)
-        if now is not None and now != before:
-            attributed(before, now, batch_id).write.mode("overwrite").parquet(f"{conversions_dir}/batch={batch_id}")
+        late = frozenset()
+        if before is not None:
+            days = arrived.where(F.col("order_date") < F.lit(before)).select("order_date").distinct()
+            late = frozenset(row["order_date"] for row in days.collect())
+        if now is not None and (now != before or late):
+            attributed(before, now, batch_id, late).write.mode("overwrite").parquet(f"{conversions_dir}/batch={batch_id}")
 
     stream = spark.readStream.schema(SHOP_ORDERS)
     if max_files:
@@ -262,7 +274,9 @@ def streaming_attribution(
     sends.unpersist()
     rows = spark.createDataFrame([], _CONVERSION_SCHEMA)
     if sinks.path_exists(spark, conversions_dir):
-        rows = spark.read.schema(_CONVERSION_SCHEMA).parquet(conversions_dir).select(*att.CONVERSION_COLUMNS)
+        versions = spark.read.schema(_CONVERSION_SCHEMA + ", batch bigint").parquet(conversions_dir)
+        newest = F.max("batch").over(Window.partitionBy("batch_id", "seq"))
+        rows = versions.withColumn("newest", newest).where("batch = newest").select(*att.CONVERSION_COLUMNS)
     if ended and sinks.path_exists(spark, orders_dir):
         rows = rows.unionByName(attributed(latest_order(), None))
     return rows

@@ -137,3 +137,13 @@ def test_attribution_stream_stores_closed_windows_once(spark, sf0001, tmp_path):
     whole = rows(measurement.attribution_with_fallback_job(spark, sf0001))
     assert rows(streams.streaming_attribution(spark, str(tmp_path), config)) == whole
     assert 0 < len(earlier) <= len(whole)
+
+
+def test_orders_that_arrive_after_their_window_count(spark, sf0001, tmp_path):
+    """Orders by customer name come in no order of dates."""
+    for name in ("send_ledger", "test_accounts"):
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    config = fresh_config()
+    for _ in in_parts(spark, sf0001, tmp_path, "shop_orders", "customer_name", 3):
+        found = rows(streams.streaming_attribution(spark, str(tmp_path), config))
+    assert found == rows(measurement.attribution_with_fallback_job(spark, sf0001))
