@@ -23,10 +23,9 @@ from ebbtide.llm.tables import read_table, row_blocks, text_udf, written
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
-#: The program stops when it can save no more than this share of sequences.
-LP_GAP = 0.001
-#: New patterns tried at most; the first ones are close to the best already.
-LP_PATTERNS = 200
+#: The program stops when it can save no more than this share of sequences, or
+#: not even one.
+LP_GAP = 0.0002
 ROWS_PER_BLOCK = 20_000
 
 
@@ -128,35 +127,47 @@ def cutting_patterns(demand: np.ndarray, gap: float = LP_GAP) -> list[tuple[int,
 
     ``demand[i]`` items have size i + 1; a bin has size ``len(demand)``.
     Returns (bins, {size: items in each bin}) with every item cut exactly
-    once.  Column generation by the revised simplex method: the knapsack
-    prices a new pattern against the current dual values, until the bins are
-    within ``gap`` of the items' volume or no pattern can save more than that.
-    Solutions are rounded down; what remains, less than a bin per pattern, is
-    packed largest first."""
+    once.  Column generation by the revised simplex method: the knapsack prices
+    a new pattern against the dual values, until the program can save neither a
+    whole bin nor the share ``gap`` of them.  Each price also bounds the fewest
+    bins possible.  Patterns are priced halfway between the current dual values
+    and those of the best bound, which takes far fewer rounds; where that finds
+    nothing new, closer to the current ones.  Solutions are rounded down; what
+    remains, less than a bin per pattern, is packed largest first."""
     capacity = len(demand)
     sizes = np.flatnonzero(demand) + 1
     left = demand.astype(int).copy()
+    needed = demand[sizes - 1]
     patterns: Counter = Counter()
-    basis, amounts = _greedy_columns(demand[sizes - 1], sizes, capacity)
+    basis, amounts = _greedy_columns(needed, sizes, capacity)
     inverse = np.linalg.inv(basis)
-    least = demand @ np.arange(1, capacity + 1) / capacity
-    for _ in range(LP_PATTERNS):
-        duals = inverse.sum(axis=0)
+    duals = inverse.sum(axis=0)
+    # Without a better bound, no bin holds more than its size.
+    steady, least, pull = sizes / capacity, needed @ sizes / capacity, 0.5
+    while sizes.size:
         values = np.full(capacity, -1.0)
-        values[sizes - 1] = duals
-        if amounts.sum() <= least * (1 + gap):
-            break
+        values[sizes - 1] = pull * steady + (1 - pull) * duals
         worth, column = _best_pattern(values, capacity)
-        if worth <= 1 + gap:
+        priced, column = values[sizes - 1], column[sizes - 1]
+        if needed @ priced > least * worth:
+            steady, least = priced / worth, needed @ priced / worth
+        if amounts.sum() - least < max(1, gap * least):
             break
-        change = inverse @ column[sizes - 1]
+        if duals @ column <= 1 + 1e-9:
+            if pull == 0:
+                break
+            pull = pull / 2 if pull > 0.01 else 0
+            continue
+        pull = 0.5
+        change = inverse @ column
         ratio = np.full(len(sizes), np.inf)
         np.divide(np.maximum(amounts, 0), change, out=ratio, where=change > 1e-9)
         out = int(ratio.argmin())
         amounts -= ratio[out] * change
         amounts[out] = ratio[out]
-        basis[:, out] = column[sizes - 1]
+        basis[:, out] = column
         pivot = inverse[out] / change[out]
+        duals = duals - (change.sum() - 1) * pivot
         inverse -= np.outer(change, pivot)
         inverse[out] = pivot
     for column, amount in zip(basis.T.astype(int), amounts, strict=True):

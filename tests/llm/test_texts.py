@@ -169,6 +169,9 @@ def test_patterns_cut_every_item_once():
                 cut[s - 1] += n * c
         assert (cut == demand).all()
     assert bins == 7  # two items of size 41 don't share a bin
+    # Filled largest first, 4 + 4 and 3 + 3 + 3 waste room; 4 + 3 + 3 fills a bin of 10.
+    mixed = cutting_patterns(np.array([0, 0, 40_000, 20_000, 0, 0, 0, 0, 0, 0]))
+    assert mixed == [(20_000, {3: 2, 4: 1})]
 
 
 def test_packed_tokens_are_the_documents(spark):
