@@ -79,6 +79,11 @@ SELECT {S.trim('customer_id')} AS customer_id, full_name, email,
   {S.key('email')} AS email_key, {S.key('full_name')} AS name_key
 FROM (SELECT DISTINCT * FROM shop_customers)"""
 
+CUSTOMER_BANDS_SQL = f"""
+SELECT value_band, count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) FILTER (phone IS NOT NULL) AS reachable,
+  sum(lifetime_spend) AS lifetime_spend
+FROM ({CUSTOMER_SNAPSHOT_SQL}) GROUP BY value_band"""
+
 ACTIVITY_ROLLUP_SQL = """
 WITH hits AS (
   SELECT DISTINCT ON (event_id) * FROM site_events
