@@ -12,6 +12,7 @@ import json
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -33,17 +34,24 @@ ROWS_PER_BLOCK = 20_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_pair_encoding(vocabulary: str) -> tiktoken.Encoding:
-    """The encoding of a byte-level vocabulary, a ``tokenizers`` JSON file.
-
-    Its ids rank the merges, which is all that is needed to encode faster."""
+def _ranks(vocabulary: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of the byte sequences and of the added tokens in the file."""
     with open(vocabulary, encoding="utf-8") as file:
         stored = json.load(file)
     special = {token["content"]: token["id"] for token in stored["added_tokens"]}
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
     hidden = [b for b in range(256) if b not in set(shown)]
     byte_of = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
-    ranks = {bytes(map(byte_of.get, t)): n for t, n in stored["model"]["vocab"].items() if t not in special}
+    return {bytes(map(byte_of.get, t)): n for t, n in stored["model"]["vocab"].items() if t not in special}, special
+
+
+@lru_cache(maxsize=1)
+def byte_pair_encoding(vocabulary: str) -> tiktoken.Encoding:
+    """The encoding of a byte-level vocabulary, a ``tokenizers`` JSON file.
+
+    Its ids rank the merges, which is all that is needed to encode faster.  A
+    process keeps one encoding for all its tasks, so that it never holds two."""
+    ranks, special = _ranks(vocabulary)
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 

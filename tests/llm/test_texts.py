@@ -18,7 +18,7 @@ import corpus_pipeline
 from ebbtide.llm.language import NOT_LETTERS, UNKNOWN, fit_languages, identify_languages, with_known_language
 from ebbtide.llm.mixing import mix_sources, mixed_documents, source_targets
 from ebbtide.llm.near_text import near_duplicate_groups, without_near_duplicates
-from ebbtide.llm.packing import cutting_patterns, pack_pieces, token_pieces, training_sequences
+from ebbtide.llm.packing import byte_pair_encoding, cutting_patterns, pack_pieces, token_pieces, training_sequences
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -192,3 +192,9 @@ def test_packed_tokens_are_the_documents(spark):
         rebuilt.setdefault(r["doc_id"], {})[r["start"]] = piece.tolist()
     assert {i: sum((p[s] for s in sorted(p)), []) for i, p in rebuilt.items()} == ids
     assert len(sequences) <= 1.1 * sum(map(len, ids.values())) / 64 + 1
+
+
+def test_a_process_keeps_one_encoding():
+    """A second one for the next task would add to the memory of each worker."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert byte_pair_encoding(vocabulary) is byte_pair_encoding(vocabulary)
