@@ -31,6 +31,8 @@ DEPTHS = (5, 10, 20, 40)
 CROWDED = 32
 #: Texts of a common shingle that one task pairs with all others that have it.
 BLOCK_TEXTS = 1024
+#: Shingles before a text's own one that tell whether a pair was listed already.
+LISTED_BEFORE = 4
 
 _rng = np.random.default_rng(20240229)
 _odd = lambda *shape: _rng.integers(0, 1 << 63, shape, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -131,10 +133,17 @@ def leading_neighbours(forest: DataFrame, percent: int) -> DataFrame:
     """One pair ``a``, ``b`` for each text ``b`` that may be similar to the leader
     ``a`` of a region it is in.
 
-    Leaders come first in one random order of all texts, so that the members of
-    a group mostly choose the same one."""
-    rank = F.xxhash64("id")
-    first = forest.groupBy("region").agg(F.min(F.struct(rank.alias("rank"), "id", "n_shingles", "sketch")).alias("a"))
+    Leaders come first in one order of all texts, so that the members of a group
+    mostly choose the same one: the text with the most neighbours in all its
+    regions.  Of many copies of a text, each with its own changes, that is the one
+    nearest to all others, and similar to copies that aren't similar to each other."""
+    neighbours = forest.groupBy("id").agg((-F.sum("n")).alias("fewer"))
+    rank = F.struct("fewer", F.xxhash64("id").alias("hash"))
+    first = (
+        forest.join(neighbours, "id")
+        .groupBy("region")
+        .agg(F.min(F.struct(rank.alias("rank"), "id", "n_shingles", "sketch")).alias("a"))
+    )
     led = forest.select("region", F.struct("id", "n_shingles", "sketch").alias("b")).join(first, "region")
     likely = led.where(F.col("a.id") != F.col("b.id")).where(may_be_similar(F.col("a"), F.col("b"), percent))
     return likely.groupBy("b.id").agg(F.min(F.struct("a.rank", "a.id"))["id"].alias("a")).select("a", F.col("id").alias("b"))
@@ -173,7 +182,8 @@ def rarest_shingles(texts: DataFrame, percent: int, shingle_words: int) -> DataF
     With the shingles of all texts in one order, the rarest first, the first
     one that two similar texts share is at a ``place`` (from 0) that leaves
     ``percent`` of the set.  ``texts`` has ``id`` and ``text``; shingles that
-    only one text has are counted in the places but not returned."""
+    only one text has are counted in the places but not returned.  ``before``
+    has the last few shingles returned ahead of each."""
 
     @text_udf("array<long>")
     def shingles(column: pd.Series) -> pd.Series:
@@ -191,8 +201,15 @@ def rarest_shingles(texts: DataFrame, percent: int, shingle_words: int) -> DataF
     # As many places as leave ``percent`` of the set, rounded down, and one more.
     places = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
     first = F.slice("common", F.lit(1), F.greatest(places - F.col("alone"), F.lit(0)))
-    return ordered.select("id", "size", "alone", F.posexplode(first).alias("at", "s")).select(
-        "id", "size", (F.col("alone") + F.col("at")).alias("place"), F.col("s.shingle").alias("shingle")
+    before = F.slice(
+        "first.shingle", F.greatest(F.col("at") - LISTED_BEFORE, F.lit(0)) + 1, F.least("at", F.lit(LISTED_BEFORE))
+    )
+    return (
+        ordered.select("id", "size", "alone", first.alias("first"))
+        .select("*", F.posexplode("first").alias("at", "s"))
+        .select(
+            "id", "size", (F.col("alone") + F.col("at")).alias("place"), F.col("s.shingle").alias("shingle"), before.alias("before")
+        )
     )
 
 
@@ -202,7 +219,8 @@ def pairs_apart(texts: DataFrame, groups: DataFrame, percent: int, shingle_words
 
     A shingle whose texts are all in one group has no such pair.  Of another,
     the texts outside its largest group are dealt into blocks, and each block
-    meets all texts of the shingle in a task of its own."""
+    meets all texts of the shingle in a task of its own.  Two texts that share a
+    shingle just before this one were listed there, as more of both was left."""
     rows = written(in_groups(rarest_shingles(texts, percent, shingle_words), groups), "rarest-shingles")
     spread = (
         rows.groupBy("shingle", "group")
@@ -217,7 +235,7 @@ def pairs_apart(texts: DataFrame, groups: DataFrame, percent: int, shingle_words
         )
     )
     rows = rows.join(spread, "shingle")
-    text = F.struct("id", "size", "place", "group").alias
+    text = F.struct("id", "size", "place", "group", "before").alias
     outside = rows.where("group <> largest").select(
         "shingle", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), text("a")
     )
@@ -230,6 +248,7 @@ def pairs_apart(texts: DataFrame, groups: DataFrame, percent: int, shingle_words
         outside.join(everyone, ["shingle", "block"])
         .where("a.group <> b.group AND (b.group = largest OR a.id < b.id)")
         .where((100 + percent) * most >= percent * (F.col("a.size") + F.col("b.size")))
+        .where(~F.arrays_overlap("a.before", "b.before"))
         .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
         .distinct()
     )

@@ -15,6 +15,7 @@ import regex
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ebbtide.llm import near_text
 from ebbtide.llm.language import NOT_LETTERS, UNKNOWN, fit_languages, identify_languages, with_known_language
 from ebbtide.llm.mixing import mix_sources, mixed_documents, source_targets
 from ebbtide.llm.near_text import near_duplicate_groups, without_near_duplicates
@@ -91,6 +92,22 @@ def test_no_pair_is_lost_among_texts_of_one_template(spark):
     assert {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(docs).collect()} == expected
 
 
+def test_copies_that_differ_meet_at_their_original(spark):
+    """Made-up copies of one text, each with its own seven changes: similar to it,
+    but not to each other."""
+    rng = random.Random(6)
+    original = [f"w{k}" for k in range(150)]
+    texts = [" ".join(original)]
+    for k in range(200):
+        changed = set(rng.sample(range(1, 149, 3), 7))
+        texts.append(" ".join(f"own{k}x{i}" if i in changed else w for i, w in enumerate(original)))
+    texts[0], texts[120] = texts[120], texts[0]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    described = docs.select("id", near_text._described(2)("text").alias("d")).select("id", "d.*")
+    pairs = near_text.leading_neighbours(near_text.regions(described), 80).collect()
+    assert {r["b"] for r in pairs if r["a"] == 120} == {*range(201)} - {120}
+
+
 def test_corpus_keeps_short_texts_that_differ_in_a_word(spark):
     """Made-up texts of 30 words, and of 200 where one changed word is little."""
     short, long = ([f"w{k}" for k in range(start, end)] for start, end in ((0, 30), (100, 300)))
