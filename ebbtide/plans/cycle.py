@@ -23,7 +23,7 @@ from ebbtide.config import RunConfig
 from ebbtide.functions import columns as C
 from ebbtide.plans.audience import run_audience
 from ebbtide.plans.inputs import RunInputs
-from ebbtide.plans.measurement import Measurement, run_measurement
+from ebbtide.plans.measurement import GrowingMeasurement, Measurement, run_measurement
 from ebbtide.session import new_run_folder
 from ebbtide.sources import sinks
 from ebbtide.sources.tables import SourceTables, require_table
@@ -93,9 +93,16 @@ class Workspace:
         return RunInputs(self.spark, source_dir, config, self.read_ledger(), cooling)
 
 
-def run_daily_cycle(spark: SparkSession, source_dir: str, config: RunConfig, workspace: Workspace) -> DataFrame:
+def run_daily_cycle(
+    spark: SparkSession,
+    source_dir: str,
+    config: RunConfig,
+    workspace: Workspace,
+    measured: GrowingMeasurement | None = None,
+) -> DataFrame:
     """One day: measurement reports, then lists, then the ledger batch.
-    Returns the recorded batch, read back from the ledger."""
+    Returns the recorded batch, read back from the ledger.  ``measured`` keeps
+    what is known of earlier batches from one day of a replay to the next."""
     as_of = config.as_of
     label = C.batch_label_text(as_of, config.policy)
     require_table(spark, SourceTables(spark, source_dir).path("shop_orders"))
@@ -104,8 +111,11 @@ def run_daily_cycle(spark: SparkSession, source_dir: str, config: RunConfig, wor
     inputs = workspace.inputs(source_dir, config)
     day = workspace.day(as_of)
 
-    before_today = inputs.ledger.where(F.col("batch_id") != F.lit(label))
-    run_measurement(Measurement(inputs, ledger=before_today), f"{day}/reports")
+    if measured is None:
+        before_today = Measurement(inputs, ledger=inputs.ledger.where(F.col("batch_id") != F.lit(label)))
+    else:
+        before_today = measured.before_batch(inputs, label)
+    run_measurement(before_today, f"{day}/reports")
 
     audience = run_audience(inputs, f"{day}/lists").audience
     sinks.append_batch(batch_rows(audience, as_of, config), label, workspace.ledger)
@@ -149,8 +159,9 @@ def run_backfill(spark: SparkSession, source_dir: str, config: RunConfig, start:
     day = start
     if done is not None:
         day = max(start, date.fromisoformat(done) + timedelta(days=1))
+    measured = GrowingMeasurement(spark)
     while day <= end:
-        run_daily_cycle(spark, source_dir, replace(config, as_of=day), workspace)
+        run_daily_cycle(spark, source_dir, replace(config, as_of=day), workspace, measured)
         sinks.write_text_marker(spark, workspace.progress, day.isoformat())
         day += timedelta(days=1)
     labels = [C.batch_label_text(start + timedelta(days=n), config.policy) for n in range((end - start).days + 1)]

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ebbtide.config import RunConfig
 from ebbtide.functions import columns as C
 from ebbtide.operators import activity as act
+from ebbtide.operators import attribution as att
 from ebbtide.plans import audience, cycle, measurement
 from ebbtide.plans.inputs import RunInputs
 from ebbtide.sources import sinks
@@ -80,6 +81,30 @@ def test_backfill_resumes_after_a_stop(spark, sf0001):
     assert all(len(days) == 1 for days in by_phone.values())
 
 
+def test_replayed_days_measure_each_batch_once(spark, sf0001):
+    """Reports of a later day equal those measured from the whole ledger, though
+    only the latest batch is attributed anew."""
+    config, days = fresh_config(), [dt.date(2025, 4, 24), dt.date(2025, 4, 25), dt.date(2025, 4, 26)]
+    workspace = cycle.Workspace(spark, config.workspace)
+    measured = measurement.GrowingMeasurement(spark)
+    for day in days[:2]:
+        cycle.run_daily_cycle(spark, sf0001, replace(config, as_of=day), workspace, measured)
+    inputs = workspace.inputs(sf0001, replace(config, as_of=days[2]))
+    labels = [C.batch_label_text(day) for day in days]
+    grown = measured.before_batch(inputs, labels[2])
+    whole = measurement.Measurement(inputs, ledger=inputs.ledger.where(inputs.ledger.batch_id != labels[2]))
+
+    def reports(m):
+        conversions = m.conversions.select(*att.CONVERSION_COLUMNS)
+        tables = {"conversions": conversions, **m.reports(conversions)}
+        return {name: sorted(map(str, table.collect())) for name, table in tables.items()}
+
+    found = reports(grown)
+    assert found == reports(whole) and found["conversions"]
+    stored = spark.read.parquet(f"{measured.folder}/{labels[2]}/sends")
+    assert {r["batch_id"] for r in stored.select("batch_id").distinct().collect()} == {labels[1]}
+
+
 def test_streaming_attribution_equals_batch(spark, sf0001):
     streamed = rows(streams.streaming_attribution(spark, sf0001))
     batch = rows(measurement.attribution_with_fallback_job(spark, sf0001))
