@@ -11,12 +11,12 @@ from dataclasses import replace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ebbtide.config import RunConfig
 from ebbtide.functions import columns as C
 from ebbtide.operators import activity as act
-from ebbtide.operators import attribution as att
 from ebbtide.plans import audience, cycle, measurement
 from ebbtide.plans.inputs import RunInputs
 from ebbtide.sources import sinks
@@ -82,27 +82,26 @@ def test_backfill_resumes_after_a_stop(spark, sf0001):
 
 
 def test_replayed_days_measure_each_batch_once(spark, sf0001):
-    """Reports of a later day equal those measured from the whole ledger, though
-    only the latest batch is attributed anew."""
-    config, days = fresh_config(), [dt.date(2025, 4, 24), dt.date(2025, 4, 25), dt.date(2025, 4, 26)]
-    workspace = cycle.Workspace(spark, config.workspace)
+    """After a batch has been replaced, sends and conversions equal those of the
+    whole ledger, though only the new batch is attributed anew."""
+    history = spark.read.parquet(f"{sf0001}/send_ledger.parquet")
+    source, first, second = [r[0] for r in history.groupBy("batch_id").count().orderBy("batch_id").limit(3).collect()]
+    new = history.where(history.batch_id == source).withColumn("batch_id", F.lit(first))
+    replaced = history.where(history.batch_id != first).unionByName(new)
+
     measured = measurement.GrowingMeasurement(spark)
-    for day in days[:2]:
-        cycle.run_daily_cycle(spark, sf0001, replace(config, as_of=day), workspace, measured)
-    inputs = workspace.inputs(sf0001, replace(config, as_of=days[2]))
-    labels = [C.batch_label_text(day) for day in days]
-    grown = measured.before_batch(inputs, labels[2])
-    whole = measurement.Measurement(inputs, ledger=inputs.ledger.where(inputs.ledger.batch_id != labels[2]))
-
-    def reports(m):
-        conversions = m.conversions.select(*att.CONVERSION_COLUMNS)
-        tables = {"conversions": conversions, **m.reports(conversions)}
-        return {name: sorted(map(str, table.collect())) for name, table in tables.items()}
-
-    found = reports(grown)
-    assert found == reports(whole) and found["conversions"]
-    stored = spark.read.parquet(f"{measured.folder}/{labels[2]}/sends")
-    assert {r["batch_id"] for r in stored.select("batch_id").distinct().collect()} == {labels[1]}
+    measured.before_batch(RunInputs(spark, sf0001, ledger_override=history), first)
+    inputs = RunInputs(spark, sf0001, ledger_override=replaced)
+    grown = measured.before_batch(inputs, second)
+    whole = measurement.Measurement(inputs, ledger=inputs.ledger.where(F.col("batch_id") != second))
+
+    keys = ["batch_id", "seq", "order_id", "send_date", "match_method"]
+    conversions = rows(grown.conversions, keys)
+    assert conversions == rows(whole.conversions, keys) and first in {r[0] for r in conversions}
+    assert rows(grown.sends, ["batch_id", "seq"]) == rows(whole.sends, ["batch_id", "seq"])
+    assert rows(grown.anchors) == rows(whole.anchors)
+    stored = spark.read.parquet(f"{measured.folder}/{second}/sends")
+    assert {r["batch_id"] for r in stored.select("batch_id").collect()} == {first}
 
 
 def test_streaming_attribution_equals_batch(spark, sf0001):
